@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.numbers import is_finite
@@ -33,6 +33,8 @@ _AXIS_DECIMAL = "decimal(24,16)"
 # digits keep the product within Spark's 38-digit decimals.
 _PLANE_DECIMAL = "decimal(22,14)"
 _EXACT_LIMIT = 1.0e6
+# Quotients this close to a whole number are checked exactly against the cell edge.
+_EDGE_TOLERANCE = 1e-9
 
 
 def _dec(value: Decimal) -> Column:
@@ -72,68 +74,90 @@ class GridSpec:
         return max(top, self.extra.index) if self.extra is not None else top
 
     # ---------------------------------------------------------------- lookup
-    def _axis_index(self, v: Column, step: Decimal, n: int) -> Column:
-        """Index along one axis: the number of cell edges strictly below ``v``."""
+    def _axis_quotient(self, v: Column, step: Decimal, n: int) -> tuple[Column, Column]:
+        """(clamped value, value / step); clamping never moves the nearest index."""
         fstep = float(step)
-        # Clamping keeps the decimal cast in range and does not move the answer.
         vc = F.least(F.greatest(v, F.lit(-fstep)), F.lit(fstep * (n + 1)))
-        approx = F.least(F.lit(n - 1), F.greatest(F.lit(0), F.ceil(vc / F.lit(fstep)) - 1)).cast("int")
+        return vc, vc / F.lit(fstep)
+
+    @staticmethod
+    def _axis_index(vc: Column, q: Column, step: Decimal, n: int) -> Column:
+        """Index along one axis: the number of cell edges strictly below the value.
+
+        The double quotient decides unless the value lies within rounding
+        error of an edge; only then is the edge compared exactly in decimals.
+        """
+        approx = F.least(F.lit(n - 1), F.greatest(F.lit(0), F.ceil(q) - 1)).cast("int")
+        near_edge = F.abs(q - F.rint(q)) < F.lit(_EDGE_TOLERANCE)
         vd = vc.try_cast(_AXIS_DECIMAL)
         next_edge = (approx + 1).cast("decimal(10,0)") * _dec(step)
         own_edge = approx.cast("decimal(10,0)") * _dec(step)
-        return (
+        exact = (
             F.when((approx < n - 1) & (vd > next_edge), approx + 1)
             .when((approx > 0) & (vd <= own_edge), approx - 1)
             .otherwise(approx)
         )
+        return F.when(near_edge, exact).otherwise(approx)
 
     def _extra_wins(self, x: Column, y: Column, gx: Column, gy: Column) -> Column:
         """Whether the extra cell is nearer than lattice cell (gx, gy).
 
-        |p - e|^2 < |p - c|^2  <=>  (cx - ex)(2x - ex - cx) + (cy - ey)(2y - ey - cy) < 0,
-        a linear form evaluated exactly in decimals near the map and in doubles
-        far from it.
+        |p - e|^2 < |p - c|^2  <=>  (cx - ex)(2x - ex - cx) + (cy - ey)(2y - ey - cy) < 0.
+        The linear form is evaluated in doubles; when that is too close to 0 to
+        trust and the point is near the map, it is evaluated exactly in decimals.
         """
         e = self.extra
         assert e is not None
         half_x, half_y = self.step_x / 2, self.step_y / 2
+        fx = gx.cast("double") * float(self.step_x) + float(half_x)
+        fy = gy.cast("double") * float(self.step_y) + float(half_y)
+        term_x = (fx - float(e.x)) * (x * 2 - float(e.x) - fx)
+        term_y = (fy - float(e.y)) * (y * 2 - float(e.y) - fy)
+        approx = term_x + term_y
+        unsure = F.abs(approx) <= (F.abs(term_x) + F.abs(term_y)) * F.lit(1e-12) + F.lit(1e-9)
+        near = (F.abs(x) <= _EXACT_LIMIT) & (F.abs(y) <= _EXACT_LIMIT)
         cx = (gx.cast("decimal(10,0)") * _dec(self.step_x) + _dec(half_x)).cast("decimal(16,4)")
         cy = (gy.cast("decimal(10,0)") * _dec(self.step_y) + _dec(half_y)).cast("decimal(16,4)")
-        xd = x.try_cast(_PLANE_DECIMAL)
-        yd = y.try_cast(_PLANE_DECIMAL)
         ax = (cx - _dec(e.x)).cast("decimal(12,4)")
         ay = (cy - _dec(e.y)).cast("decimal(12,4)")
-        bx = (xd * F.lit(Decimal(2)) - (cx + _dec(e.x))).cast("decimal(24,14)")
-        by = (yd * F.lit(Decimal(2)) - (cy + _dec(e.y))).cast("decimal(24,14)")
+        bx = (x.try_cast(_PLANE_DECIMAL) * F.lit(Decimal(2)) - (cx + _dec(e.x))).cast("decimal(24,14)")
+        by = (y.try_cast(_PLANE_DECIMAL) * F.lit(Decimal(2)) - (cy + _dec(e.y))).cast("decimal(24,14)")
         exact = ax * bx + ay * by
-        fx = gx.cast("double") * float(self.step_x) + float(half_x)
-        fy = gy.cast("double") * float(self.step_y) + float(half_y)
-        approx = (fx - float(e.x)) * (x * 2 - float(e.x) - fx) + (fy - float(e.y)) * (y * 2 - float(e.y) - fy)
-        near = (F.abs(x) <= _EXACT_LIMIT) & (F.abs(y) <= _EXACT_LIMIT)
-        form_exact_neg = exact < 0
-        form_exact_zero = exact == 0
-        if e.index < self.lattice_cells:
-            # A lower index also wins a tie.
-            return F.when(near, form_exact_neg | form_exact_zero).otherwise(approx <= 0)
-        return F.when(near, form_exact_neg).otherwise(approx < 0)
-
-    def cell_of(self, x: Column | str, y: Column | str) -> Column:
-        """INT index of the nearest cell centre to (x, y)."""
-        x = F.col(x) if isinstance(x, str) else x
-        y = F.col(y) if isinstance(y, str) else y
-        gx = self._axis_index(x, self.step_x, self.columns)
-        gy = self._axis_index(y, self.step_y, self.rows)
+        lower_wins_tie = e.index < self.lattice_cells
+        exact_wins = (exact <= 0) if lower_wins_tie else (exact < 0)
+        approx_wins = (approx <= 0) if lower_wins_tie else (approx < 0)
+        return F.when(unsure & near, exact_wins).otherwise(approx_wins)
+
+    def with_cell(self, df: DataFrame, x: str = "x", y: str = "y", name: str = "cell") -> DataFrame:
+        """Add ``name``: the INT index of the nearest cell centre to (x, y).
+
+        Built in three projections (axis quotients, axis indices, cell) so
+        each intermediate value is computed once per row; as one nested
+        expression it would repeat them and outgrow generated-code limits.
+        Works on batch and streaming DataFrames alike.
+        """
+        vx, qx = self._axis_quotient(F.col(x), self.step_x, self.columns)
+        vy, qy = self._axis_quotient(F.col(y), self.step_y, self.rows)
+        staged = df.withColumns({"_gvx": vx, "_gqx": qx, "_gvy": vy, "_gqy": qy})
+        staged = staged.withColumns(
+            {
+                "_gx": self._axis_index(F.col("_gvx"), F.col("_gqx"), self.step_x, self.columns),
+                "_gy": self._axis_index(F.col("_gvy"), F.col("_gqy"), self.step_y, self.rows),
+            }
+        )
+        xc, yc, gx, gy = F.col(x), F.col(y), F.col("_gx"), F.col("_gy")
         lattice = gy * self.columns + gx
         if self.extra is not None:
-            cell = F.when(self._extra_wins(x, y, gx, gy), F.lit(self.extra.index)).otherwise(lattice)
+            cell = F.when(self._extra_wins(xc, yc, gx, gy), F.lit(self.extra.index)).otherwise(lattice)
         else:
             cell = lattice
-        return (
-            F.when(x.isNull() | y.isNull(), F.lit(None))
-            .when(~(is_finite(x) & is_finite(y)), F.lit(0))
+        cell = (
+            F.when(xc.isNull() | yc.isNull(), F.lit(None))
+            .when(~(is_finite(xc) & is_finite(yc)), F.lit(0))
             .otherwise(cell)
             .cast("int")
         )
+        return staged.withColumn(name, cell).drop("_gvx", "_gqx", "_gvy", "_gqy", "_gx", "_gy")
 
     # --------------------------------------------------------------- centres
     def centre_x(self, cell: Column | str) -> Column:

@@ -21,7 +21,7 @@ BLOCK_SIDE = 10
 
 def with_cell(df: DataFrame, grid: GridSpec = DEFAULT_GRID, x: str = "x", y: str = "y", name: str = "cell") -> DataFrame:
     """Add the INT index of the nearest cell centre."""
-    return df.withColumn(name, grid.cell_of(x, y))
+    return grid.with_cell(df, x, y, name)
 
 
 def cell_counts(cells: DataFrame, key: list[str] | str = "cell") -> DataFrame:

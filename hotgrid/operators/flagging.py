@@ -31,7 +31,7 @@ def flagged_rows(records: DataFrame, matcher: Matcher, carry: tuple[str, ...] =
 
 
 def binned(df: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    return df.withColumn("cell", grid.cell_of("x", "y"))
+    return grid.with_cell(df)
 
 
 def flagged_cells(

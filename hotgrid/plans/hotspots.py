@@ -121,14 +121,14 @@ def offmap_flagged_points(spark: SparkSession, folder: str) -> DataFrame:
     grid_w = float(DEFAULT_GRID.step_x * DEFAULT_GRID.columns)
     grid_h = float(DEFAULT_GRID.step_y * DEFAULT_GRID.rows)
     where = F.when(off_plane, F.lit("off_plane")).when((x > grid_w) | (y > grid_h), F.lit("beyond_grid"))
-    out = flagged.select(*RECORD_KEY, "x", "y", DEFAULT_GRID.cell_of("x", "y").alias("cell"), where.alias("where"))
-    return distinct_records(out.where(F.col("where").isNotNull()))
+    off = flagged.select(*RECORD_KEY, "x", "y", where.alias("where")).where(F.col("where").isNotNull())
+    return distinct_records(DEFAULT_GRID.with_cell(off).select(*RECORD_KEY, "x", "y", "cell", "where"))
 
 
 def cell_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per (cell, phrase_id): distinct records in the cell whose text contains the phrase."""
     rows = distinct_records(
-        parsed_rows(inputs.records(spark, folder)).withColumn("cell", DEFAULT_GRID.cell_of("x", "y")).select(*RECORD_KEY, "cell", "text")
+        DEFAULT_GRID.with_cell(parsed_rows(inputs.records(spark, folder))).select(*RECORD_KEY, "cell", "text")
     )
     hits = inputs.matcher(spark, folder).matches(rows, RECORD_KEY)
     return hits.groupBy("cell", "phrase_id").agg(F.count(F.lit(1)).alias("hits"))

@@ -83,7 +83,7 @@ def publish_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     published = C.cell_counts(flagged_cells(landed, matcher)).withColumnRenamed("count", "published")
     direct = messages.select("seq", "x", "y", F.replace("text", F.lit(", "), F.lit("")).alias("text"))
     direct = matcher.keep_flagged(direct, ["seq"])
-    expected = C.cell_counts(direct.select(C.DEFAULT_GRID.cell_of("x", "y").alias("cell"))).withColumnRenamed("count", "expected")
+    expected = C.cell_counts(C.with_cell(direct).select("cell")).withColumnRenamed("count", "expected")
     both = published.join(expected, "cell", "full_outer")
     return both.select(
         "cell",
