@@ -11,7 +11,7 @@ from hotgrid.operators import cells as C
 from hotgrid.operators.flagging import flagged_cells, flagged_rows, parsed_cells, parsed_flags, parsed_rows
 from hotgrid.operators.messages import RECORD_KEY, distinct_records
 from hotgrid.plans import inputs
-from hotgrid.plans.oracle_sql import CELLS_CTE, FLAGGED_CTE, PARSED_CTE, STORED_CTE
+from hotgrid.plans.oracle_sql import CELLS_CTE, FINE_CENTRES, FLAGGED_CTE, PARSED_CTE, PLAIN_CENTRES, cells_cte
 
 # Hottest cells listed by the top-cells report.
 TOP_CELLS = 10
@@ -187,6 +187,14 @@ ASSIGNED_CELLS_SQL = "WITH" + CELLS_CTE + """
 SELECT topic_partition, record_offset, cell FROM cells
 """
 
+ASSIGNED_CELLS_PLAIN_GRID_SQL = "WITH" + cells_cte(PLAIN_CENTRES) + """
+SELECT topic_partition, record_offset, cell FROM cells
+"""
+
+ASSIGNED_CELLS_FINE_GRID_SQL = "WITH" + cells_cte(FINE_CENTRES) + """
+SELECT topic_partition, record_offset, cell FROM cells
+"""
+
 HOTSPOT_COUNTS_SQL = "WITH" + FLAGGED_CTE + """
 SELECT cell, count(*) AS count FROM flagged GROUP BY cell
 """
@@ -273,3 +281,9 @@ FROM m a JOIN m b USING (topic_partition, record_offset)
 WHERE a.phrase_id < b.phrase_id
 GROUP BY 1, 2
 """
+
+PHRASE_HIT_COUNTS_NONZERO_SQL = "WITH" + PARSED_CTE + """
+SELECT w.phrase_id, w.phrase, count(*) AS hits
+FROM watch_phrases w JOIN parsed p ON contains(p.text, w.phrase)
+GROUP BY w.phrase_id, w.phrase
+"""

@@ -73,3 +73,8 @@ def streamed_all_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 def watermarked_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-cell counts finalised behind a one-hour watermark (later records dropped)."""
     return jobs.run_windowed_counts(spark, _stream(spark, folder), inputs.matcher(spark, folder), _paths(spark, "windows"))
+
+
+INGESTED_RECORDS_SQL = """
+SELECT DISTINCT topic_partition, record_offset, broker_ts, topic, decode(payload) AS value FROM wire_records
+"""

@@ -73,3 +73,28 @@ stored AS (
   FROM stored_counts
   WHERE count IS NOT NULL AND cell = floor(cell) AND cell >= 0 AND cell <= 10000
 )"""
+
+
+def cells_cte(centres: str) -> str:
+    """``cells`` over ``parsed`` for a given centres CTE body (columns i, cx, cy)."""
+    return PARSED_CTE + f""",
+centres AS ({centres}),
+finite AS (
+  SELECT * FROM parsed WHERE NOT (isnan(x) OR isnan(y) OR isinf(x) OR isinf(y))
+),
+nearest AS (
+  SELECT p.topic_partition, p.record_offset,
+         min({{'d': (c.cx - p.x) * (c.cx - p.x) + (c.cy - p.y) * (c.cy - p.y), 'i': c.i}}).i AS cell
+  FROM finite p, centres c
+  GROUP BY p.topic_partition, p.record_offset
+),
+cells AS (
+  SELECT p.*, CAST(coalesce(n.cell, 0) AS INTEGER) AS cell
+  FROM parsed p LEFT JOIN nearest n USING (topic_partition, record_offset)
+)"""
+
+
+# The plain 100 x 100 lattice of 34 x 24 cells, without the extra cell.
+PLAIN_CENTRES = "SELECT i, (i % 100) * 34 + 17.0 AS cx, (i // 100) * 24 + 12.0 AS cy FROM range(10000) r(i)"
+# The 100 x 100 lattice of 34.8 x 24.7 cells covering the plane.
+FINE_CENTRES = "SELECT i, (i % 100) * 34.8 + 17.4 AS cx, (i // 100) * 24.7 + 12.35 AS cy FROM range(10000) r(i)"
