@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hotgrid.operators.matching import InlineMatcher, IndexedMatcher, matcher_for
-from hotgrid.sources.tables import read_table
+from hotgrid.sources.tables import read_table, spread
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed message topic."""
-    return read_table(spark, folder, "wire_records")
+    """The landed message topic, spread over the cluster's cores when it arrives in few splits."""
+    return spread(read_table(spark, folder, "wire_records"))
 
 
 def phrases(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The message topic as landed: one row per record read, at least once.
@@ -67,6 +68,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    Parsing and matching run before the first shuffle, in the scan's tasks.
+    A small table stored as one row group is read by one task, so it is
+    round-robin repartitioned over the default parallelism first; a large
+    table already arrives in many splits and is returned unchanged, with no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Passing the payload through an expression on the task number (always
+        # true) makes it non-deterministic to the optimizer, so filters on the
+        # parsed payload stay above the exchange and run on every core.
+        spread_out = df.repartition(cores)
+        return spread_out.withColumn("payload", F.when(F.spark_partition_id() >= 0, F.col("payload")))
+    return df
+
+
 def stream_table(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
