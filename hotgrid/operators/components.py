@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotgrid.sources.storage import ensure_checkpoint_dir
+
 CHECKPOINT_EVERY = 4
 MAX_ROUNDS = 10_000
 
@@ -29,11 +31,7 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a ``node`` column; ``edges`` has ``src, dst`` pairs between
     nodes, in both directions (pairs naming other ids are ignored).
     """
-    spark = nodes.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from hotgrid.sources.storage import state_root
-
-        spark.sparkContext.setCheckpointDir(f"{state_root(spark)}/rdd-checkpoints")
+    ensure_checkpoint_dir(nodes.sparkSession)
     ids = nodes.select("node").distinct()
     links = (
         edges.select("src", "dst")

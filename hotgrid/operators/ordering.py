@@ -12,8 +12,11 @@ runs in one task. These helpers split the order instead:
 3. compute per-(block, group) totals, take their prefix over earlier blocks
    (a table of blocks x groups rows), and join it back.
 
-The range bounds are sampled once per exchange, so a lost executor recomputes
-its blocks with the same bounds.
+Range bounds come from sampling, and two executions of the same exchange may
+sample different bounds, so the block assignment is written once with a
+reliable ``checkpoint()`` (in the folder the session names in
+``spark.checkpoint.dir``) and both the per-block results and the per-block
+totals read that same copy; it also survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -21,14 +24,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotgrid.sources.storage import ensure_checkpoint_dir
+
 BLOCK = "_block"
 
 
 def _blocks(df: DataFrame, order: list[str], blocks: int | None) -> DataFrame:
-    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
         BLOCK, F.spark_partition_id()
     )
+    return ranged.checkpoint(eager=True)
 
 
 def _order_cols(order: list[str]) -> list[Column]:

@@ -48,3 +48,10 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively; callers only pass folders they wrote in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the state root when the context has no checkpoint folder yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{state_root(spark)}/rdd-checkpoints")
