@@ -73,3 +73,26 @@ def test_published_values_parse_back(spark, sf_small):
     back = parse_messages(msgs).select("seq", F.col("x").alias("px"), F.col("y").alias("py"))
     mismatched = back.join(points, "seq").where(~(F.col("px").eqNullSafe(F.col("x")) & F.col("py").eqNullSafe(F.col("y"))))
     assert mismatched.count() == 0
+
+
+def test_quoted_corpus_matches_csv_reader(spark, data_root):
+    import csv
+
+    from hotgrid.plans.publishing import corpus_text_fields_quoted
+
+    for name in ("sf0.001", "odd"):
+        folder = f"{data_root}/{name}"
+        got = {r.line_no: r.text for r in corpus_text_fields_quoted(spark, folder).collect()}
+        expected = {}
+        for r in spark.read.parquet(f"{folder}/corpus_lines.parquet").collect():
+            fields = next(csv.reader([r.line]))
+            if len(fields) >= 3 and fields[2] != "":
+                expected[r.line_no] = fields[2]
+        assert got == expected
+
+
+def test_round_trip_agrees(spark, sf_small):
+    from hotgrid.plans.publishing import publish_round_trip
+
+    rows = publish_round_trip(spark, sf_small).collect()
+    assert rows and all(r.agrees for r in rows)
