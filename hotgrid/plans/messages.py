@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hotgrid.operators.messages import (
     RECORD_KEY,
     decode_payloads,
-    distinct_records,
     encode_message,
     parsed_records,
     quarantined_records,
