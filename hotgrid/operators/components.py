@@ -4,8 +4,10 @@ Every node starts labelled with its own id; each round a node takes the
 smallest label among its neighbours (itself included) and then jumps to the
 label of that label, which shortens long chains quickly. At the fixpoint all
 nodes of a group carry the smallest id in it. Rounds are joins and
-aggregations on DataFrames; lineage is cut with ``checkpoint()`` every few
-rounds, in the folder the session names in ``spark.checkpoint.dir``.
+aggregations on DataFrames. Each round reads the previous labels twice, so
+the labels are written with ``checkpoint()`` (in the folder the session names
+in ``spark.checkpoint.dir``) every round; otherwise the plan would double in
+size from round to round.
 """
 
 from __future__ import annotations
@@ -15,16 +17,9 @@ from pyspark.sql import functions as F
 
 from hotgrid.sources.storage import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 4
 MAX_ROUNDS = 10_000
 
 
-def _checkpointed(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, group)``: ``group`` is the smallest node id connected to ``node``.
 
@@ -39,10 +34,10 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .join(ids.withColumnRenamed("node", "dst"), "dst", "left_semi")
         .unionByName(ids.select(F.col("node").alias("src"), F.col("node").alias("dst")))
         .distinct()
-        .persist()
+        .checkpoint(eager=True)
     )
-    labels = ids.select("node", F.col("node").alias("group")).persist()
-    for round_no in range(1, MAX_ROUNDS + 1):
+    labels = ids.select("node", F.col("node").alias("group")).checkpoint(eager=True)
+    for _ in range(MAX_ROUNDS):
         seen = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("group").alias("group"))
         seen = seen.withColumnRenamed("src", "node")
         jumped = (
@@ -50,11 +45,9 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .join(seen.alias("b"), F.col("a.group") == F.col("b.node"))
             .select(F.col("a.node").alias("node"), F.least(F.col("a.group"), F.col("b.group")).alias("group"))
         )
-        jumped = _checkpointed(jumped, round_no)
+        jumped = jumped.checkpoint(eager=True)
         changed = jumped.join(labels, ["node", "group"], "left_anti").count()
-        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
-    links.unpersist()
     return labels
