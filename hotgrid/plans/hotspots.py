@@ -11,7 +11,7 @@ from hotgrid.operators import cells as C
 from hotgrid.operators.flagging import flagged_cells, flagged_rows, parsed_cells, parsed_flags, parsed_rows
 from hotgrid.operators.messages import RECORD_KEY, distinct_records
 from hotgrid.plans import inputs
-from hotgrid.plans.oracle_sql import CELLS_CTE, FINE_CENTRES, FLAGGED_CTE, PARSED_CTE, PLAIN_CENTRES, cells_cte
+from hotgrid.plans.sql_statements import CELLS_CTE, FINE_CENTRES, FLAGGED_CTE, PARSED_CTE, PLAIN_CENTRES, cells_cte
 
 # Hottest cells listed by the top-cells report.
 TOP_CELLS = 10

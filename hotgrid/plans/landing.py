@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hotgrid.operators.messages import RECORD_KEY, distinct_records, quarantined_records
 from hotgrid.operators.ordering import number_in_order, prior_max
 from hotgrid.plans import inputs
-from hotgrid.plans.oracle_sql import RECORDS_CTE, PARSED_CTE
+from hotgrid.plans.sql_statements import RECORDS_CTE, PARSED_CTE
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hotgrid.operators.messages import (
     quarantined_records,
 )
 from hotgrid.plans import inputs
-from hotgrid.plans.oracle_sql import PARSED_CTE, RECORDS_CTE
+from hotgrid.plans.sql_statements import PARSED_CTE, RECORDS_CTE
 from hotgrid.sources.storage import new_job_dir
 
 

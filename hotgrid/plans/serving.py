@@ -13,7 +13,7 @@ from hotgrid.operators.legacy import FLOAT_EXACT_LIMIT, float_spacing, invalid_r
 from hotgrid.operators.messages import quarantined_records
 from hotgrid.plans import inputs
 from hotgrid.plans.hotspots import hotspot_counts
-from hotgrid.plans.oracle_sql import FLAGGED_CTE, STORED_CTE
+from hotgrid.plans.sql_statements import FLAGGED_CTE, STORED_CTE
 from hotgrid.sources.serving_table import ServingTable
 from hotgrid.sources.storage import new_job_dir
 from hotgrid.sources.tables import COUNTS_SCHEMA, read_table

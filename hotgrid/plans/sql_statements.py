@@ -1,10 +1,10 @@
-"""Shared building blocks of the DuckDB reference queries.
+"""Shared building blocks of the DuckDB statements that restate each job's result.
 
-Each job module keeps the reference SQL for what it computes as top-level
-constants next to its code; tests run them with DuckDB over the same tables
-(registered as views under their table names) and compare with the Spark
-result. These fragments state the wire format and the grid once, by brute
-force where the Spark side uses a closed form.
+Each job module keeps, as top-level constants next to its code, a SQL
+statement of what it computes; tests run them with DuckDB over the same
+tables (registered as views under their table names) and compare with the
+Spark result. These fragments state the wire format and the grid once, by
+brute force where the Spark side uses a closed form.
 """
 
 # A coordinate as commonly written, or NaN / Infinity, with blanks around it.

@@ -11,7 +11,7 @@ from hotgrid.operators.messages import RECORD_KEY, distinct_records
 from hotgrid.operators.ordering import number_in_order
 from hotgrid.operators.timeline import hour_start, sliding_windows
 from hotgrid.plans import inputs
-from hotgrid.plans.oracle_sql import CELLS_CTE, FLAGGED_CTE
+from hotgrid.plans.sql_statements import CELLS_CTE, FLAGGED_CTE
 
 TS = ("broker_ts",)
 

@@ -103,3 +103,17 @@ def stream_table(
         folder, base = os.path.split(os.path.abspath(path))
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)
+
+
+def read_phrase_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A watch list kept as a text file, one phrase per line, as ``(phrase_id, phrase)``.
+
+    Lines are numbered from 1 in file order. Nothing is trimmed; a single
+    final line break does not make an empty phrase (which would match every
+    text). The list is one small file, read whole to keep its line order.
+    """
+    text = spark.read.text(path, wholetext=True).select(
+        F.regexp_replace("value", r"\r?\n\z", "").alias("value")
+    )
+    lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "phrase"))
+    return lines.select((F.col("pos") + 1).cast("bigint").alias("phrase_id"), "phrase")

@@ -78,3 +78,16 @@ def test_indexed_matcher_with_empty_phrase(spark):
     indexed = IndexedMatcher(_phrases(spark, ["", "c"]))
     got = sorted((r.id, r.phrase_id) for r in indexed.matches(df, ["id"]).collect())
     assert got == [(0, 1), (1, 1), (1, 2)]
+
+
+def test_watch_list_from_text_file(spark, scratch):
+    import os
+
+    from hotgrid.sources.tables import read_phrase_lines
+
+    os.makedirs(scratch, exist_ok=True)
+    path = os.path.join(scratch, "watch.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("SARS CoV-2\ncovid19\nflu \nfièvre\n")
+    got = [(r.phrase_id, r.phrase) for r in read_phrase_lines(spark, path).orderBy("phrase_id").collect()]
+    assert got == [(1, "SARS CoV-2"), (2, "covid19"), (3, "flu "), (4, "fièvre")]
