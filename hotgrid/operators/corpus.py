@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions import draws
+from hotgrid.functions.phrases import WatchList
 from hotgrid.operators.messages import encode_message
 from hotgrid.operators.ordering import number_in_order
 
@@ -72,16 +73,34 @@ def inject_phrases(
     """Splice a uniformly drawn phrase into a ``share`` of the rows, at a drawn position.
 
     Draws are keyed by ``seq`` (see :mod:`hotgrid.functions.draws`). Adds
-    ``phrase`` (null when nothing was spliced) and replaces ``text``.
+    ``phrase`` (null when nothing was spliced) and replaces ``text``. A watch
+    list within the inline bound is picked from as a literal array, with no
+    join; a larger one is joined on the drawn index for the chosen rows only,
+    so the unchosen majority never meets a join key.
     """
-    numbered = _numbered_phrases(phrases)
-    n = numbered.agg(F.count(F.lit(1))).scalar()
     chosen = draws.uniform("seq", seed, "inject") < F.lit(share)
-    drawn = rows.withColumn("_pick", F.when(chosen & (n > 0), draws.index_below("seq", n, seed, "phrase")))
-    joined = drawn.join(numbered, "_pick", "left")
+    marked = rows.withColumn("_chosen", chosen)
+    if WatchList.fits_inline(phrases):
+        listed = [p for _, p in WatchList.from_table(phrases).rows]
+        if not listed:
+            return rows.withColumn("phrase", F.lit(None).cast("string"))
+        pick = draws.index_below("seq", len(listed), seed, "phrase")
+        options = F.array(*[F.lit(p) for p in listed])
+        picked = marked.withColumn("_phrase", F.when(F.col("_chosen"), F.element_at(options, (pick + 1).cast("int"))))
+    else:
+        numbered = _numbered_phrases(phrases)
+        n = numbered.agg(F.count(F.lit(1))).scalar()
+        lucky = marked.where(F.col("_chosen")).withColumn("_pick", draws.index_below("seq", n, seed, "phrase"))
+        joined = lucky.join(numbered, "_pick").drop("_pick")
+        rest = marked.where(~F.col("_chosen")).withColumn("_phrase", F.lit(None).cast("string"))
+        picked = joined.unionByName(rest)
     at = draws.index_below("seq", F.greatest(F.length("text"), F.lit(1)), seed, "position").cast("int")
     spliced = F.when(F.col("_phrase").isNotNull(), splice(F.col("text"), F.col("_phrase"), at, drop_first_char))
-    return joined.withColumn("text", F.coalesce(spliced, F.col("text"))).withColumnRenamed("_phrase", "phrase").drop("_pick")
+    return (
+        picked.withColumn("text", F.coalesce(spliced, F.col("text")))
+        .withColumnRenamed("_phrase", "phrase")
+        .drop("_chosen")
+    )
 
 
 def encode_rows(rows: DataFrame) -> DataFrame:

@@ -14,23 +14,44 @@ from hotgrid.plans.sql_statements import RECORDS_CTE, PARSED_CTE
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads carried by two or more distinct records, with how many and when first seen.
 
-    Records are first grouped by a 128-bit fingerprint of the payload, so the
-    wide shuffle carries only fingerprints; the payload text is fetched and
-    compared exactly for the repeated fingerprints alone.
+    Counting runs on a 128-bit fingerprint of each payload, so the shuffles
+    carry fingerprints, keys and times, never the payload text. The text of a
+    repeated fingerprint is then fetched with a partial aggregate (one copy
+    per task, however hot the payload), and the smallest and largest text per
+    fingerprint are compared: equal means the fingerprint stands for one
+    payload. Fingerprints that collide are recounted exactly on their text.
     """
     recs = inputs.records(spark, folder).where(F.col("payload").isNotNull())
-    fp = [F.xxhash64("payload").alias("_fp1"), F.xxhash64(F.lit("second"), "payload").alias("_fp2")]
-    keyed = distinct_records(recs.select(*RECORD_KEY, *fp))
-    repeated = keyed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    candidates = recs.select(*RECORD_KEY, "broker_ts", "payload", *fp).join(
-        repeated.select("_fp1", "_fp2"), ["_fp1", "_fp2"], "left_semi"
+    fp = ["_fp1", "_fp2"]
+    printed = recs.select(
+        *RECORD_KEY, "broker_ts", "payload", F.xxhash64("payload").alias("_fp1"), F.xxhash64(F.lit("second"), "payload").alias("_fp2")
     )
-    exact = distinct_records(candidates.select(*RECORD_KEY, "broker_ts", F.col("payload").cast("string").alias("payload")))
-    return (
+    keyed = distinct_records(printed.select(*RECORD_KEY, "broker_ts", *fp))
+    stats = (
+        keyed.groupBy(*fp)
+        .agg(F.count(F.lit(1)).alias("records"), F.min("broker_ts").alias("first_ts"))
+        .where(F.col("records") >= 2)
+    )
+    texts = (
+        printed.select(*fp, "payload")
+        .join(stats.select(*fp), fp, "left_semi")
+        .groupBy(*fp)
+        .agg(F.min("payload").alias("_lo"), F.max("payload").alias("_hi"))
+    )
+    both = stats.join(texts, fp)
+    single = both.where(F.col("_lo") == F.col("_hi")).select(
+        F.col("_lo").cast("string").alias("payload"), "records", "first_ts"
+    )
+    colliding = both.where(F.col("_lo") != F.col("_hi")).select(*fp)
+    exact = distinct_records(
+        printed.join(colliding, fp, "left_semi").select(*RECORD_KEY, "broker_ts", F.col("payload").cast("string").alias("payload"))
+    )
+    recounted = (
         exact.groupBy("payload")
         .agg(F.count(F.lit(1)).alias("records"), F.min("broker_ts").alias("first_ts"))
         .where(F.col("records") >= 2)
     )
+    return single.unionByName(recounted)
 
 
 def redelivered_offsets(spark: SparkSession, folder: str) -> DataFrame:

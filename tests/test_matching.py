@@ -91,3 +91,14 @@ def test_watch_list_from_text_file(spark, scratch):
         f.write("SARS CoV-2\ncovid19\nflu \nfièvre\n")
     got = [(r.phrase_id, r.phrase) for r in read_phrase_lines(spark, path).orderBy("phrase_id").collect()]
     assert got == [(1, "SARS CoV-2"), (2, "covid19"), (3, "flu "), (4, "fièvre")]
+
+
+def test_counts_past_the_inline_bound_are_the_same(spark, sf_small, monkeypatch):
+    from hotgrid.functions import phrases as phrase_module
+    from hotgrid.plans import hotspots
+
+    inline = sorted(tuple(r) for r in hotspots.hotspot_counts(spark, sf_small).collect())
+    hits = sorted(tuple(r) for r in hotspots.phrase_hit_counts(spark, sf_small).collect())
+    monkeypatch.setattr(phrase_module, "MAX_INLINE_PHRASES", 0)
+    assert sorted(tuple(r) for r in hotspots.hotspot_counts(spark, sf_small).collect()) == inline
+    assert sorted(tuple(r) for r in hotspots.phrase_hit_counts(spark, sf_small).collect()) == hits

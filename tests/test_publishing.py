@@ -96,3 +96,14 @@ def test_round_trip_agrees(spark, sf_small):
 
     rows = publish_round_trip(spark, sf_small).collect()
     assert rows and all(r.agrees for r in rows)
+
+
+def test_injection_past_the_inline_bound_gives_the_same_rows(spark, monkeypatch):
+    from hotgrid.functions import phrases as phrase_module
+
+    rows = spark.range(3000).select(F.col("id").alias("seq"), F.lit("some text here").alias("text"))
+    phrases = spark.createDataFrame([(1, "fever"), (2, "dry cough"), (3, "fever")], "phrase_id LONG, phrase STRING")
+    inline = inject_phrases(rows, phrases, seed=5).collect()
+    monkeypatch.setattr(phrase_module, "MAX_INLINE_PHRASES", 0)
+    joined = inject_phrases(rows, phrases, seed=5).collect()
+    assert sorted(inline, key=lambda r: r.seq) == sorted(joined, key=lambda r: r.seq)
