@@ -68,6 +68,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def _spread_out(df: DataFrame, cores: int) -> DataFrame:
+    # Passing the payload through an expression on the task number (always
+    # true) makes it non-deterministic to the optimizer, so filters on the
+    # parsed payload stay above the exchange and run on every core.
+    return df.repartition(cores).withColumn("payload", F.when(F.spark_partition_id() >= 0, F.col("payload")))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the cluster has cores.
 
@@ -79,11 +86,7 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Passing the payload through an expression on the task number (always
-        # true) makes it non-deterministic to the optimizer, so filters on the
-        # parsed payload stay above the exchange and run on every core.
-        spread_out = df.repartition(cores)
-        return spread_out.withColumn("payload", F.when(F.spark_partition_id() >= 0, F.col("payload")))
+        return _spread_out(df, cores)
     return df
 
 
@@ -93,15 +96,19 @@ def stream_table(
     """Read a Parquet table as a stream with the fixed schema of ``name``.
 
     ``path`` is a folder of Parquet files that grows over time, or a single
-    ``.parquet`` file, which is streamed through a filter on its folder.
-    ``max_files_per_trigger`` bounds the size of each micro-batch.
+    ``.parquet`` file, which is streamed through a filter on its folder and,
+    being one split, spread over the cores like :func:`spread` (the landed
+    topic only). ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if os.path.isfile(path):
         folder, base = os.path.split(os.path.abspath(path))
-        return reader.option("pathGlobFilter", base).parquet(folder)
+        stream = reader.option("pathGlobFilter", base).parquet(folder)
+        if "payload" in stream.columns:
+            return _spread_out(stream, spark.sparkContext.defaultParallelism)
+        return stream
     return reader.parquet(path)
 
 
