@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators import cells as C
-from hotgrid.operators.flagging import flagged_cells
+from hotgrid.operators.flagging import flagged_cells, judged_records
+from hotgrid.operators.matching import InlineMatcher
 from hotgrid.operators.legacy import FLOAT_EXACT_LIMIT, float_spacing, invalid_rows, valid_counts
-from hotgrid.operators.messages import quarantined_records
+from hotgrid.operators.messages import RECORD_KEY, quarantined_records
 from hotgrid.plans import inputs
 from hotgrid.plans.hotspots import hotspot_counts
 from hotgrid.plans.sql_statements import FLAGGED_CTE, STORED_CTE
 from hotgrid.sources.serving_table import ServingTable
-from hotgrid.sources.storage import new_job_dir
+from hotgrid.sources.storage import ensure_checkpoint_dir, new_job_dir
 from hotgrid.sources.tables import COUNTS_SCHEMA, read_table
 
 BACKFILL_VERSION = 0
@@ -28,16 +29,27 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Count flagged records per cell over the whole landed topic and write the serving table.
 
-    Unparsable records go to ``<root>/quarantine``; the counts (64-bit,
-    keyed by cell) become a snapshot of the serving table at ``<root>/serving``,
-    which is read back and returned.
+    One pass judges every record: unparsable ones (with the reason) and
+    flagged ones (with their cell) are kept, each once, and checkpointed; the
+    quarantine table (``<root>/quarantine``) and the per-cell counts (64-bit,
+    keyed by cell, a snapshot of the serving table at ``<root>/serving``) are
+    both derived from that narrow copy, so the topic is read and parsed once.
+    The serving table is read back and returned.
     """
     root = root or new_job_dir(spark, "backfill")
-    records = inputs.records(spark, folder)
-    quarantined_records(records).write.mode("overwrite").parquet(f"{root}/quarantine")
-    counts = C.cell_counts(flagged_cells(records, inputs.matcher(spark, folder)))
+    matcher = inputs.matcher(spark, folder)
+    if isinstance(matcher, InlineMatcher):
+        ensure_checkpoint_dir(spark)
+        judged = judged_records(inputs.records(spark, folder), matcher).checkpoint(eager=True)
+        bad = judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
+        found = judged.where(F.col("cell").isNotNull()).select(*RECORD_KEY, "cell")
+    else:
+        records = inputs.records(spark, folder)
+        bad = quarantined_records(records)
+        found = flagged_cells(records, matcher)
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
     table = ServingTable(spark, f"{root}/serving", ["cell"], COUNTS_SCHEMA)
-    table.upsert(counts, BACKFILL_VERSION)
+    table.upsert(C.cell_counts(found), BACKFILL_VERSION)
     return table.read()
 
 

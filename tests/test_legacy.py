@@ -40,3 +40,16 @@ def test_upsert_keeps_untouched_rows_and_skips_replays(spark, scratch):
     # A replayed batch, even with different rows, is skipped.
     table.upsert(spark.createDataFrame([(0, 99)], COUNTS_SCHEMA), 1)
     assert sorted(tuple(r) for r in table.read().collect()) == expected
+
+
+def test_backfill_writes_quarantine_and_counts(spark, sf_small, scratch):
+    from hotgrid.operators.messages import quarantined_records
+    from hotgrid.plans import hotspots, serving
+    from hotgrid.sources.tables import read_table
+
+    table = serving.backfill_counts(spark, sf_small, root=scratch)
+    expected = hotspots.hotspot_counts(spark, sf_small)
+    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in expected.collect())
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    exact = quarantined_records(read_table(spark, sf_small, "wire_records"))
+    assert sorted(tuple(r) for r in bad.collect()) == sorted(tuple(r) for r in exact.select(*bad.columns).collect())
