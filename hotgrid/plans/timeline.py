@@ -14,6 +14,10 @@ from hotgrid.plans import inputs
 from hotgrid.plans.sql_statements import CELLS_CTE, FLAGGED_CTE
 
 TS = ("broker_ts",)
+# An hour of a cell raises an alert from this many flagged records, at this
+# multiple of the cell's all-time flagged share.
+ALERT_MIN_FLAGGED = 3
+ALERT_MIN_LIFT = 2.0
 
 
 def _flagged_in_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +81,30 @@ def hourly_flag_rate(spark: SparkSession, folder: str) -> DataFrame:
     return per_hour.withColumn("rate", F.col("flagged") / F.col("messages"))
 
 
+def hotspot_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a cell's flagged share jumps well above the cell's own all-time share.
+
+    Per (UTC hour, cell): parsable records, flagged records and their share;
+    ``base_rate`` is the cell's flagged share over all time and ``lift`` the
+    hour's share over it. An hour is listed when it holds at least
+    ``ALERT_MIN_FLAGGED`` flagged records and its lift is at least
+    ``ALERT_MIN_LIFT``. Busy cells do not alert merely for being busy, and
+    repeated landings count once.
+    """
+    flags = parsed_flags(inputs.records(spark, folder), inputs.matcher(spark, folder), carry=TS)
+    flagged = F.count(F.when(F.col("flagged"), F.lit(1)))
+    hourly = flags.groupBy(hour_start().alias("window_start"), "cell").agg(
+        F.count(F.lit(1)).alias("messages"), flagged.alias("flagged")
+    )
+    # One row per cell with traffic: at most the grid's 10,001 cells.
+    overall = hourly.groupBy("cell").agg((F.sum("flagged") / F.sum("messages")).alias("base_rate"))
+    rated = hourly.join(overall, "cell").withColumn("rate", F.col("flagged") / F.col("messages"))
+    lifted = rated.withColumn("lift", F.col("rate") / F.col("base_rate"))
+    return lifted.where((F.col("flagged") >= ALERT_MIN_FLAGGED) & (F.col("lift") >= ALERT_MIN_LIFT)).select(
+        "window_start", "cell", "messages", "flagged", "rate", "base_rate", "lift"
+    )
+
+
 def running_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct flagged record numbered within its cell in arrival order (time, partition, offset).
 
@@ -142,3 +170,19 @@ SELECT topic_partition, record_offset, cell,
        row_number() OVER (PARTITION BY cell ORDER BY broker_ts, topic_partition, record_offset) AS count
 FROM flagged
 """
+
+HOTSPOT_RATE_ALERTS_SQL = "WITH" + CELLS_CTE + """,
+judged AS (
+  SELECT broker_ts, cell, EXISTS (SELECT 1 FROM watch_phrases w WHERE contains(c.text, w.phrase)) AS hit FROM cells c
+),
+hourly AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, broker_ts) AS window_start, cell,
+         count(*) AS messages, count(*) FILTER (WHERE hit) AS flagged
+  FROM judged GROUP BY 1, 2
+),
+overall AS (SELECT cell, sum(flagged) / sum(messages) AS base_rate FROM hourly GROUP BY cell)
+SELECT h.window_start, h.cell, h.messages, h.flagged, h.flagged / h.messages AS rate, o.base_rate,
+       (h.flagged / h.messages) / o.base_rate AS lift
+FROM hourly h JOIN overall o USING (cell)
+WHERE h.flagged >= 3 AND (h.flagged / h.messages) / o.base_rate >= 2.0
+"""
