@@ -61,21 +61,26 @@ def parsed_flags(
     return base.drop("text").join(hits, RECORD_KEY, "left").fillna(False, ["flagged"])
 
 
-def judged_records(records: DataFrame, matcher: InlineMatcher, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+def judged_records(
+    records: DataFrame, matcher: InlineMatcher, grid: GridSpec = DEFAULT_GRID, deduplicate: bool = True
+) -> DataFrame:
     """The records a counter acts on, each once: unparsable ones with their reason, flagged ones with their cell.
 
     Columns: key, ``reason`` (null for a flagged record), ``payload`` (the
     decoded text of an unparsable record) and ``cell`` (of a flagged record).
     Valid records without a watch-list phrase are dropped before the
     deduplication, so a streaming run keeps only these keys in its state.
-    Works on batch and streaming DataFrames.
+    ``deduplicate=False`` skips it for a source that delivers each record
+    once (a Kafka topic read with checkpointed offsets). Works on batch and
+    streaming DataFrames.
     """
     decoded = records.select(*RECORD_KEY, F.col("payload").cast("string").alias("value"))
     judged = classify_messages(decoded).withColumn("_flagged", F.col("reason").isNull() & matcher.flag_column("text"))
     kept = grid.with_cell(judged.where(F.col("reason").isNotNull() | F.col("_flagged")))
-    return kept.select(
+    judged = kept.select(
         *RECORD_KEY,
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("payload"),
         F.when(F.col("_flagged"), F.col("cell")).alias("cell"),
-    ).dropDuplicates(RECORD_KEY)
+    )
+    return judged.dropDuplicates(RECORD_KEY) if deduplicate else judged
