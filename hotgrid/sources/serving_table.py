@@ -71,6 +71,10 @@ class ServingTable:
         """The newest complete snapshot (empty when nothing was written)."""
         return self._read_path(self._newest_before(2**62))
 
+    def read_before(self, version: int) -> DataFrame:
+        """The newest complete snapshot older than ``version`` (the base, or empty, when there is none)."""
+        return self._read_path(self._newest_before(version))
+
     def seed(self, rows: DataFrame) -> None:
         """Write the starting rows once; an existing base is left untouched."""
         base = f"{self.root}/{BASE}"
