@@ -4,10 +4,13 @@ Matching is a literal, case-sensitive substring test: ``influence`` contains
 ``flu``; ``Flu`` does not; ``flu `` needs its blank; an empty phrase matches
 every text; an empty list matches nothing.
 
-Two strategies give the same rows:
+Three strategies give the same rows:
 
 * :class:`InlineMatcher` -- the list is inlined into the plan (the usual
   case; no join, no shuffle, stream-friendly).
+* :class:`BroadcastMatcher` -- the list stays a table, broadcast after the
+  same size check, and rows are semi-joined on ``contains`` (also from a
+  stream to the static table).
 * :class:`IndexedMatcher` -- for a list past the inline bound: each text is
   cut into its distinct k-character windows, equi-joined to the phrases on
   their first k characters, and every candidate is confirmed with
@@ -99,6 +102,30 @@ class IndexedMatcher:
         return df.join(hits, key, "left_semi")
 
 
+class BroadcastMatcher:
+    """Matches against a watch list kept as a table, broadcast to every task after a size check.
+
+    A semi join on ``contains`` (a broadcast nested-loop join): each row is
+    tested against each phrase on the JVM. It works between a stream and the
+    static table too, so a watch list held in a table can be re-read without
+    rebuilding the plan's literals.
+    """
+
+    def __init__(self, phrases: DataFrame):
+        if not WatchList.fits_inline(phrases):
+            raise ValueError("watch list is too large to broadcast; use IndexedMatcher")
+        self.phrases = phrases.where(F.col("phrase").isNotNull()).select(
+            F.col("phrase_id").alias("_pid"), F.col("phrase").alias("_phrase")
+        )
+
+    def keep_flagged(self, df: DataFrame, key: list[str], text: str = "text") -> DataFrame:
+        return df.join(F.broadcast(self.phrases), F.contains(df[text], F.col("_phrase")), "left_semi")
+
+    def matches(self, df: DataFrame, key: list[str], text: str = "text") -> DataFrame:
+        joined = df.join(F.broadcast(self.phrases), F.contains(df[text], F.col("_phrase")))
+        return joined.withColumnRenamed("_pid", "phrase_id").withColumnRenamed("_phrase", "phrase")
+
+
 def matcher_for(phrases: DataFrame) -> InlineMatcher | IndexedMatcher:
     """The matcher for a ``(phrase_id, phrase)`` table: inline when small enough, else indexed."""
     if WatchList.fits_inline(phrases):
