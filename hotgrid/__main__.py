@@ -4,7 +4,7 @@
     spark-submit --py-files hotgrid.zip hotgrid/__main__.py hotspots.message_markers s3a://bucket/landing s3a://bucket/out/markers
 
 JOB is ``<module>.<function>`` from :mod:`hotgrid.plans`; FOLDER holds the
-``<table>.parquet`` tables; the result is written to OUT (replacing it).
+``<table>.parquet`` tables; the result is written to OUT, which must not exist yet.
 Spark settings come from ``spark-submit`` or the session defaults; job state
 goes under ``spark.checkpoint.dir``.
 """
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"hotgrid.plans.{module_name}"), function_name)
     spark = SparkSession.builder.appName(f"hotgrid {args.job}").getOrCreate()
-    job(spark, args.folder).write.mode("overwrite").format(args.format).save(args.out)
+    job(spark, args.folder).write.format(args.format).save(args.out)
 
 
 if __name__ == "__main__":

@@ -38,7 +38,7 @@ def quarantine(spark: SparkSession, folder: str, out: str | None = None) -> Data
     """
     bad = quarantined_records(inputs.records(spark, folder))
     target = out or new_job_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(target)
+    bad.write.parquet(target)
     return spark.read.parquet(target)
 
 

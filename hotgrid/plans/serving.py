@@ -47,7 +47,7 @@ def backfill_counts(spark: SparkSession, folder: str, root: str | None = None) -
         records = inputs.records(spark, folder)
         bad = quarantined_records(records)
         found = flagged_cells(records, matcher)
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    bad.write.parquet(f"{root}/quarantine")
     table = ServingTable(spark, f"{root}/serving", ["cell"], COUNTS_SCHEMA)
     table.upsert(C.cell_counts(found), BACKFILL_VERSION)
     return table.read()
@@ -57,7 +57,7 @@ def migrated_counts(spark: SparkSession, folder: str, root: str | None = None) -
     """Convert the legacy float table into ``(cell INT, count BIGINT)``; invalid rows go to a reject table."""
     root = root or new_job_dir(spark, "migrate")
     stored = _stored(spark, folder)
-    invalid_rows(stored).write.mode("overwrite").parquet(f"{root}/rejects")
+    invalid_rows(stored).write.parquet(f"{root}/rejects")
     table = ServingTable(spark, f"{root}/serving", ["cell"], COUNTS_SCHEMA)
     table.seed(valid_counts(stored))
     return table.read()
@@ -81,7 +81,7 @@ def ensured_serving_table(spark: SparkSession, folder: str) -> DataFrame:
     root = new_job_dir(spark, "serving-setup")
     namespace, table = "hotspots", f"cell_counts_{uuid.uuid4().hex[:8]}"
     existing = f"{root}/{namespace}.db/{table}"
-    _stored(spark, folder).write.mode("overwrite").parquet(existing)
+    _stored(spark, folder).write.parquet(existing)
     ensure_table(spark, namespace, table, root)
     return ensure_table(spark, namespace, table, root)
 

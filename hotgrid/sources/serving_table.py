@@ -1,18 +1,20 @@
 """The serving table: absolute values upserted by key, safe to replay.
 
 Plain Parquet has no in-place upsert, so the table is a series of complete
-snapshots under one root::
+snapshots under one root, each written once into a folder of its own::
 
-    <root>/base/                    optional starting rows (e.g. a legacy table)
-    <root>/v=00000000000000000007/  the table after version 7
+    <root>/base.<id>/                     optional starting rows (e.g. a legacy table)
+    <root>/v=00000000000000000007.<id>/   the table after version 7
 
 ``upsert(changes, version)`` merges the changed keys into the newest complete
-snapshot older than ``version`` and writes snapshot ``version``. A snapshot is
-complete once Spark's ``_SUCCESS`` marker is written, so a crash mid-write
-leaves an incomplete folder that the retry overwrites, and a replayed version
-whose snapshot is complete is skipped. Readers take the newest complete
-snapshot. Versions are streaming batch ids, which restart with a new
-checkpoint, so each root belongs to exactly one checkpoint.
+snapshot older than ``version`` and writes a new folder for ``version``. A
+folder is complete once Spark's ``_SUCCESS`` marker is written. A replayed
+version that already has a complete folder is skipped; an attempt that died
+mid-write leaves an incomplete folder that readers ignore, and the retry
+writes a fresh one, so nothing is ever overwritten. Readers take, for the
+newest version, its first complete folder. Versions are streaming batch ids,
+which restart with a new checkpoint, so each root belongs to exactly one
+checkpoint.
 
 The tables kept this way are bounded by their key space (10,001 cells, or
 cells x hours), so rewriting a snapshot per micro-batch is cheap; each
@@ -21,6 +23,8 @@ snapshot is written by as many tasks as the shuffle on the key yields.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -40,32 +44,37 @@ class ServingTable:
         self._written: list[str] = []
 
     # ----------------------------------------------------------- snapshots
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:020d}"
-
     def _complete(self, path: str) -> bool:
         return storage.exists(self.spark, f"{path}/{SUCCESS}")
 
+    def _attempts(self) -> dict[str, list[str]]:
+        """Complete folders by name stem (``base`` or ``v=<version>``), each list sorted."""
+        found: dict[str, list[str]] = {}
+        for name in sorted(storage.list_children(self.spark, self.root)):
+            stem = name.split(".", 1)[0]
+            if (stem == BASE or stem.startswith("v=")) and self._complete(f"{self.root}/{name}"):
+                found.setdefault(stem, []).append(f"{self.root}/{name}")
+        return found
+
     def versions(self) -> list[int]:
-        """Complete snapshot versions, ascending."""
-        found = []
-        for name in storage.list_children(self.spark, self.root):
-            if name.startswith("v=") and self._complete(f"{self.root}/{name}"):
-                found.append(int(name[2:]))
-        return sorted(found)
+        """Versions with a complete snapshot, ascending."""
+        return sorted(int(stem[2:]) for stem in self._attempts() if stem.startswith("v="))
 
     def _newest_before(self, version: int) -> str | None:
-        older = [v for v in self.versions() if v < version]
+        attempts = self._attempts()
+        older = sorted(int(stem[2:]) for stem in attempts if stem.startswith("v=") and int(stem[2:]) < version)
         if older:
-            return self._path(older[-1])
-        base = f"{self.root}/{BASE}"
-        return base if self._complete(base) else None
+            return attempts[f"v={older[-1]:020d}"][0]
+        return attempts[BASE][0] if BASE in attempts else None
 
     def _read_path(self, path: str | None) -> DataFrame:
         if path is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def _fresh(self, stem: str) -> str:
+        return f"{self.root}/{stem}.{uuid.uuid4().hex[:12]}"
+
     # -------------------------------------------------------------- public
     def read(self) -> DataFrame:
         """The newest complete snapshot (empty when nothing was written)."""
@@ -76,22 +85,22 @@ class ServingTable:
         return self._read_path(self._newest_before(version))
 
     def seed(self, rows: DataFrame) -> None:
-        """Write the starting rows once; an existing base is left untouched."""
-        base = f"{self.root}/{BASE}"
-        if self._complete(base):
+        """Write the starting rows once; a complete base is left untouched."""
+        if BASE in self._attempts():
             return
-        rows.select(*[f.name for f in self.schema.fields]).repartition(*self.key).write.mode("overwrite").parquet(base)
+        columns = [f.name for f in self.schema.fields]
+        rows.select(*columns).repartition(*self.key).write.parquet(self._fresh(BASE))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Replace the rows of the changed keys (absolute values) as snapshot ``version``."""
-        target = self._path(version)
-        if self._complete(target):
+        if version in self.versions():
             return
-        previous = self._read_path(self._newest_before(version))
+        previous = self.read_before(version)
         columns = [f.name for f in self.schema.fields]
         fresh = changes.select(*columns)
         merged = previous.join(fresh.select(*self.key), self.key, "left_anti").unionByName(fresh)
-        merged.repartition(*self.key).write.mode("overwrite").parquet(target)
+        target = self._fresh(f"v={version:020d}")
+        merged.repartition(*self.key).write.parquet(target)
         self._written.append(target)
         self._prune()
 

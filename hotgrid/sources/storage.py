@@ -55,3 +55,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{state_root(spark)}/rdd-checkpoints")
+
+
+def write_once(df, path: str) -> None:
+    """Write ``df`` as Parquet to ``path`` unless a complete copy is there already.
+
+    For per-batch outputs that a replayed micro-batch would write again with
+    the same rows: a complete folder (with Spark's ``_SUCCESS`` marker) is
+    kept as it is; otherwise the rows are appended, which leaves the hidden
+    files of an interrupted attempt in place instead of deleting anything.
+    """
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)

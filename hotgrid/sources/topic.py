@@ -24,14 +24,14 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", options: dict | No
 
     ``fmt="kafka"`` sends to the topic named in ``options["topic"]`` through
     ``kafka.bootstrap.servers``; any file format writes the messages to the
-    folder ``target``, replacing what an earlier run wrote there, so
-    republishing the same rows gives the same messages.
+    new folder ``target`` (an existing one is an error, never replaced). The
+    same rows always give the same messages.
     """
     out = as_topic_records(df).write.options(**(options or {}))
     if fmt == "kafka":
         out.format("kafka").save()
     else:
-        out.mode("overwrite").format(fmt).save(target)
+        out.format(fmt).save(target)
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:

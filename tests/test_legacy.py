@@ -53,3 +53,21 @@ def test_backfill_writes_quarantine_and_counts(spark, sf_small, scratch):
     bad = spark.read.parquet(f"{scratch}/quarantine")
     exact = quarantined_records(read_table(spark, sf_small, "wire_records"))
     assert sorted(tuple(r) for r in bad.collect()) == sorted(tuple(r) for r in exact.select(*bad.columns).collect())
+
+
+def test_interrupted_snapshot_is_ignored_and_kept(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = ServingTable(spark, scratch, ["cell"], COUNTS_SCHEMA)
+    table.upsert(spark.createDataFrame([(0, 1)], COUNTS_SCHEMA), 0)
+    # A made-up attempt at version 1 that died before its success marker.
+    broken = os.path.join(scratch, f"v={1:020d}.interrupted")
+    os.makedirs(broken)
+    pq.write_table(pa.table({"cell": pa.array([0], pa.int32()), "count": pa.array([999], pa.int64())}), os.path.join(broken, "part-0.parquet"))
+    assert table.versions() == [0]
+    table.upsert(spark.createDataFrame([(0, 2)], COUNTS_SCHEMA), 1)
+    assert [tuple(r) for r in table.read().collect()] == [(0, 2)]
+    assert os.path.exists(broken)
