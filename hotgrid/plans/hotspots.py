@@ -11,6 +11,7 @@ from hotgrid.operators import cells as C
 from hotgrid.operators.flagging import flagged_cells, flagged_rows, parsed_cells, parsed_flags, parsed_rows
 from hotgrid.operators.messages import RECORD_KEY, distinct_records
 from hotgrid.plans import inputs
+from hotgrid.sources.storage import ensure_checkpoint_dir
 from hotgrid.plans.sql_statements import CELLS_CTE, FINE_CENTRES, FLAGGED_CTE, PARSED_CTE, PLAIN_CENTRES, cells_cte
 
 # Hottest cells listed by the top-cells report.
@@ -68,6 +69,16 @@ def hotspot_counts(spark: SparkSession, folder: str) -> DataFrame:
     return C.cell_counts(found)
 
 
+def _settled_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-cell counts written once with ``checkpoint()``, for jobs that read them twice.
+
+    At most one row per grid cell, so the copy is small whatever the input;
+    it keeps the flagging pipeline from running once per reader.
+    """
+    ensure_checkpoint_dir(spark)
+    return hotspot_counts(spark, folder).checkpoint(eager=True)
+
+
 def flagged_total(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the number of distinct flagged records."""
     found = flagged_cells(inputs.records(spark, folder), inputs.matcher(spark, folder))
@@ -81,7 +92,7 @@ def all_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Map markers straight from the landed topic: per-cell counts, centres, shares and sizes."""
-    return C.markers(hotspot_counts(spark, folder))
+    return C.markers(_settled_counts(spark, folder))
 
 
 def cell_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +109,7 @@ def cell_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_hotspot_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cells with the most flagged records, ranked, with their share."""
-    counts = hotspot_counts(spark, folder)
+    counts = _settled_counts(spark, folder)
     return C.top_cells(counts, TOP_CELLS, C.total_of(counts))
 
 
@@ -109,7 +120,7 @@ def coarse_grid_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbourhood_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each hit cell's count and the sum of the counts of its neighbours, itself included."""
-    return C.neighbourhood_sums(hotspot_counts(spark, folder))
+    return C.neighbourhood_sums(_settled_counts(spark, folder))
 
 
 def offmap_flagged_points(spark: SparkSession, folder: str) -> DataFrame:
