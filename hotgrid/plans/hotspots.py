@@ -16,6 +16,8 @@ from hotgrid.plans.sql_statements import CELLS_CTE, FINE_CENTRES, FLAGGED_CTE, P
 
 # Hottest cells listed by the top-cells report.
 TOP_CELLS = 10
+# A (cell, phrase) pair enters the lift report from this many records.
+LIFT_MIN_HITS = 3
 
 
 # ------------------------------------------------------------------ phrases
@@ -156,6 +158,37 @@ def phrase_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cell_phrase_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (cell, phrase_id): how much more often the phrase occurs in the cell than across the map.
+
+    ``hits`` counts the cell's distinct parsable records containing the
+    phrase, ``messages`` all of the cell's distinct parsable records;
+    ``cell_rate = hits / messages``, ``map_rate`` is the same share over the
+    whole map, and ``lift = cell_rate / map_rate``. Pairs with fewer than
+    ``LIFT_MIN_HITS`` records are left out.
+    """
+    records = inputs.records(spark, folder)
+    rows = DEFAULT_GRID.with_cell(parsed_rows(records)).select(*RECORD_KEY, "cell", "text")
+    hits = inputs.matcher(spark, folder).matches(rows, RECORD_KEY).select(*RECORD_KEY, "cell", "phrase_id")
+    hits = hits.dropDuplicates([*RECORD_KEY, "phrase_id"])
+    per_pair = hits.groupBy("cell", "phrase_id").agg(F.count(F.lit(1)).alias("hits"))
+    per_phrase = hits.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("_phrase_hits"))
+    messages = C.cell_counts(parsed_cells(records)).withColumnRenamed("count", "messages")
+    total = C.total_of(messages, "messages")
+    joined = per_pair.where(F.col("hits") >= LIFT_MIN_HITS).join(messages, "cell").join(per_phrase, "phrase_id")
+    cell_rate = F.col("hits") / F.col("messages")
+    map_rate = F.col("_phrase_hits") / total
+    return joined.select(
+        "cell",
+        "phrase_id",
+        "hits",
+        "messages",
+        cell_rate.alias("cell_rate"),
+        map_rate.alias("map_rate"),
+        (cell_rate / map_rate).alias("lift"),
+    )
+
+
 def phrase_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Per pair of phrase ids a < b: distinct records whose text contains both phrases.
 
@@ -298,3 +331,15 @@ SELECT w.phrase_id, w.phrase, count(*) AS hits
 FROM watch_phrases w JOIN parsed p ON contains(p.text, w.phrase)
 GROUP BY w.phrase_id, w.phrase
 """
+
+CELL_PHRASE_LIFT_SQL = "WITH" + CELLS_CTE + """,
+m AS (SELECT c.cell, w.phrase_id FROM cells c JOIN watch_phrases w ON contains(c.text, w.phrase)),
+pair AS (SELECT cell, phrase_id, count(*) AS hits FROM m GROUP BY 1, 2),
+phrase AS (SELECT phrase_id, count(*) AS phrase_hits FROM m GROUP BY 1),
+msgs AS (SELECT cell, count(*) AS messages FROM cells GROUP BY 1),
+total AS (SELECT count(*) AS n FROM cells)
+SELECT p.cell, p.phrase_id, p.hits, g.messages, p.hits / g.messages AS cell_rate,
+       f.phrase_hits / t.n AS map_rate, (p.hits / g.messages) / (f.phrase_hits / t.n) AS lift
+FROM pair p JOIN msgs g USING (cell) JOIN phrase f USING (phrase_id), total t
+WHERE p.hits >= 3
+"""
