@@ -1,4 +1,4 @@
-"""The map grid: nearest-cell lookup and cell centres as Column expressions.
+"""The map grid: nearest-cell lookup (``GridSpec.with_cell``), cell centres and neighbours.
 
 A grid has ``columns x rows`` cells of ``step_x x step_y`` on a plane whose
 origin is the top-left corner (y grows downward). Cell ``i`` is centred at
@@ -11,9 +11,11 @@ infinite coordinate gives cell 0 and a null one gives a null cell.
 
 The lookup is a constant-time expression rather than a search over all
 centres: the nearest centre of a regular grid is the nearest index along each
-axis, and only the extra cell needs a second comparison. Decisions on cell
-edges are made in exact decimal arithmetic on the coordinates as written, so
-a point on an edge always takes the lower cell.
+axis, and only the extra cell needs a second comparison. Points within
+rounding of a cell edge are settled in exact decimal arithmetic on the
+coordinates as written, so a point on an edge always takes the lower cell;
+all others are settled in doubles. Centres and neighbour lists are Column
+expressions.
 """
 
 from __future__ import annotations
