@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hotgrid.operators.ordering import number_in_order
+
 # The message topic as landed: one row per record read, at least once.
 WIRE_SCHEMA = T.StructType(
     [
@@ -124,3 +126,21 @@ def read_phrase_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "phrase"))
     return lines.select((F.col("pos") + 1).cast("bigint").alias("phrase_id"), "phrase")
+
+
+def read_corpus_text(spark: SparkSession, path: str) -> DataFrame:
+    """A corpus kept as text files, one CSV line per row, as ``(line_no, line)`` numbered from 0.
+
+    Every line is kept (a header is data). Lines are ordered by file, by the
+    byte offset of the split that read them and by their position in the
+    split, then numbered densely with the skew-safe ordered numbering, so
+    large files are read in parallel and the numbers still follow file order.
+    """
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    numbered = number_in_order(raw, [], ["_file", "_split", "_row"], "_n")
+    return numbered.select((F.col("_n") - 1).alias("line_no"), "line")

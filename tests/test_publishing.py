@@ -107,3 +107,22 @@ def test_injection_past_the_inline_bound_gives_the_same_rows(spark, monkeypatch)
     monkeypatch.setattr(phrase_module, "MAX_INLINE_PHRASES", 0)
     joined = inject_phrases(rows, phrases, seed=5).collect()
     assert sorted(inline, key=lambda r: r.seq) == sorted(joined, key=lambda r: r.seq)
+
+
+def test_corpus_text_file_keeps_line_order(spark, scratch):
+    import os
+
+    from hotgrid.sources.tables import read_corpus_text
+
+    os.makedirs(scratch, exist_ok=True)
+    path = os.path.join(scratch, "corpus.csv")
+    lines = ["status_id,handle,text,lang,created_at"] + [f"{i},u{i % 7},text number {i},en,{1700000000 + i}" for i in range(5000)]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = [(r.line_no, r.line) for r in read_corpus_text(spark, path).orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == list(enumerate(lines))
