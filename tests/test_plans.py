@@ -34,3 +34,15 @@ def test_pattern_does_not_grow_the_parse(spark, sf_small):
 def test_markers_use_no_single_partition_window(spark, sf_small):
     plan = _plan(hotspots.message_markers(spark, sf_small))
     assert "Window" not in plan
+
+
+def test_live_counter_stream_runs_no_python(spark, sf_small):
+    from hotgrid.functions.phrases import WatchList
+    from hotgrid.sources.tables import stream_table, table_path
+    from hotgrid.streaming.jobs import counted_stream
+
+    stream = stream_table(spark, table_path(sf_small, "wire_records"), "wire_records")
+    judged = counted_stream(stream, InlineMatcher(WatchList.from_rows([(1, "fever")])))
+    assert judged.isStreaming
+    plan = judged._jdf.queryExecution().analyzed().toString()
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan

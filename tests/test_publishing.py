@@ -126,3 +126,14 @@ def test_corpus_text_file_keeps_line_order(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == list(enumerate(lines))
+
+
+def test_published_topic_records_have_null_keys(spark, sf_small, scratch):
+    from hotgrid.plans.publishing import published_messages
+
+    messages = published_messages(spark, sf_small, target=f"{scratch}/topic")
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert topic.columns == ["key", "value"]
+    assert topic.where(F.col("key").isNotNull()).count() == 0
+    sent = sorted(r.v for r in topic.select(F.col("value").cast("string").alias("v")).collect())
+    assert sent == sorted(r.value for r in messages.collect())
