@@ -71,3 +71,17 @@ def test_interrupted_snapshot_is_ignored_and_kept(spark, scratch):
     table.upsert(spark.createDataFrame([(0, 2)], COUNTS_SCHEMA), 1)
     assert [tuple(r) for r in table.read().collect()] == [(0, 2)]
     assert os.path.exists(broken)
+
+
+def test_pruning_removes_only_this_writers_snapshots(spark, scratch):
+    from hotgrid.sources import storage
+
+    earlier = ServingTable(spark, scratch, ["cell"], COUNTS_SCHEMA)
+    earlier.upsert(spark.createDataFrame([(0, 1)], COUNTS_SCHEMA), 0)
+    writer = ServingTable(spark, scratch, ["cell"], COUNTS_SCHEMA)
+    for version in range(1, 6):
+        writer.upsert(spark.createDataFrame([(version, version)], COUNTS_SCHEMA), version)
+    names = storage.list_children(spark, scratch)
+    kept = sorted(int(n.split(".")[0][2:]) for n in names if n.startswith("v="))
+    assert kept == [0, 3, 4, 5]
+    assert sorted(tuple(r) for r in writer.read().collect()) == [(0, 1), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
