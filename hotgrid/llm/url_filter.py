@@ -115,7 +115,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], examples: Sequence[tuple[str, str, int]], url_col: str = "url", threshold: float = 0.5) -> DataFrame:
+def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], examples: Sequence[tuple[str, str, int]], url_col: str = "url", threshold: float = 0.55) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``unwanted``, the classifier's probability."""
     shared = pages.sparkSession.sparkContext.broadcast(train(examples))
 
