@@ -53,7 +53,8 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
         .where("_size > 1"),
         "radix-groups",
     )
-    return rows.join(groups, ["_group", "_digit"]).select(
+    # Groups grow with the corpus, so they are never sent whole to every task.
+    return rows.join(groups.hint("merge"), ["_group", "_digit"]).select(
         "_id", "_row", "_keep", "_size", F.col("_next").alias("_group"), F.expr(f"substring(_rest, {width + 1})").alias("_rest")
     )
 
