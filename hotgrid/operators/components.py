@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from hotgrid.sources.storage import ensure_checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, group)``: ``group`` is the smallest node id connected to ``node``.
@@ -37,7 +35,7 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     labels = ids.select("node", F.col("node").alias("group")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         seen = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("group").alias("group"))
         seen = seen.withColumnRenamed("src", "node")
         jumped = (
@@ -49,5 +47,4 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         changed = jumped.join(labels, ["node", "group"], "left_anti").count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels

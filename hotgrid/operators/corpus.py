@@ -42,7 +42,7 @@ def corpus_texts(lines: DataFrame, quoted: bool = False) -> DataFrame:
 def round_robin(points: DataFrame, texts: DataFrame) -> DataFrame:
     """``(seq, text_id, text)`` plus the point columns: the row with seq s gets text ``s mod n``."""
     n = texts.agg(F.count(F.lit(1))).scalar()
-    keyed = points.withColumn("text_id", F.pmod(F.col("seq"), n))
+    keyed = points.withColumn("text_id", F.pmod(F.col("seq"), F.nullif(n, F.lit(0))))
     return keyed.join(texts.select("text_id", "text"), "text_id")
 
 

@@ -62,7 +62,7 @@ def parsed_flags(
 
 
 def judged_records(
-    records: DataFrame, matcher: InlineMatcher, grid: GridSpec = DEFAULT_GRID, deduplicate: bool = True
+    records: DataFrame, matcher: Matcher, grid: GridSpec = DEFAULT_GRID, deduplicate: bool = True
 ) -> DataFrame:
     """The records a counter acts on, each once: unparsable ones with their reason, flagged ones with their cell.
 
@@ -75,6 +75,13 @@ def judged_records(
     streaming DataFrames.
     """
     decoded = records.select(*RECORD_KEY, F.col("payload").cast("string").alias("value"))
+    if not isinstance(matcher, InlineMatcher):
+        judged = classify_messages(decoded)
+        bad = judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", F.col("value").alias("payload"), F.lit(None).cast("int").alias("cell"))
+        good = judged.where(F.col("reason").isNull()).select(*RECORD_KEY, "reason", F.lit(None).cast("string").alias("payload"), "x", "y", "text")
+        flagged = grid.with_cell(matcher.keep_flagged(good, RECORD_KEY)).select(*RECORD_KEY, "reason", "payload", "cell")
+        # A record with several phrases may come more than once, so repeats always go.
+        return bad.unionByName(flagged).dropDuplicates(RECORD_KEY)
     judged = classify_messages(decoded).withColumn("_flagged", F.col("reason").isNull() & matcher.flag_column("text"))
     kept = grid.with_cell(judged.where(F.col("reason").isNotNull() | F.col("_flagged")))
     judged = kept.select(

@@ -11,24 +11,23 @@ Three strategies give the same rows:
 * :class:`BroadcastMatcher` -- the list stays a table, broadcast after the
   same size check, and rows are semi-joined on ``contains`` (also from a
   stream to the static table).
-* :class:`IndexedMatcher` -- for a list past the inline bound: each text is
-  cut into its distinct k-character windows, equi-joined to the phrases on
-  their first k characters, and every candidate is confirmed with
-  ``contains``. Only record keys travel with the windows, and the text is
-  joined back once for confirmation.
+* :class:`IndexedMatcher` -- for a list past the inline bound, in batches and
+  streams: the places of each text are equi-joined to the phrases on how they
+  begin, and confirmed on the characters that follow.
 
 :func:`matcher_for` picks one after checking the size of the list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.phrases import WatchList
 
 MAX_WINDOW = 8
-MAX_EMPTY_IDS = 10000
 
 
 class InlineMatcher:
@@ -53,52 +52,58 @@ class InlineMatcher:
 
 
 class IndexedMatcher:
-    """Matches against a watch list kept as a table, through an equi-join on phrase prefixes."""
+    """Matches against a watch list of any size kept as a table, through an equi-join on phrase beginnings.
+
+    A phrase is found by its first ``MAX_WINDOW`` characters, or by all of
+    them if it is shorter, so a short phrase doesn't make the long ones less
+    selective. Each place in a text yields its beginnings and as many
+    characters as the longest phrase has, which confirm a match on the spot.
+    An empty phrase begins, and matches, at every text once.
+    """
 
     def __init__(self, phrases: DataFrame):
-        self.phrases = phrases.where(F.col("phrase").isNotNull()).select("phrase_id", "phrase")
-        shortest = (
-            self.phrases.where(F.length("phrase") > 0).agg(F.min(F.length("phrase"))).first()[0]
+        self.phrases = (
+            phrases.where(F.col("phrase").isNotNull())
+            .select("phrase_id", "phrase")
+            .withColumn("_head", F.substring("phrase", 1, MAX_WINDOW))
         )
-        self.window = min(int(shortest), MAX_WINDOW) if shortest else None
+        # At most MAX_WINDOW + 1 different lengths.
+        lengths = self.phrases.agg(F.collect_set(F.length("_head")), F.max(F.length("phrase"))).first()
+        self.lengths, self.longest = sorted(lengths[0]), lengths[1] or 0
+
+    def _beginning(self, text: Column, length: int) -> Callable[[Column], Column]:
+        """For a place in ``text``, its first ``length`` characters and as many as any phrase needs."""
+        return lambda place: F.struct(
+            F.substring(text, place, F.lit(length)).alias("head"), F.substring(text, place, F.lit(self.longest)).alias("rest")
+        )
+
+    def _hits(self, df: DataFrame, text: str) -> DataFrame:
+        """Columns of ``df`` but the text, with the phrases found; a row may repeat."""
+        size = F.length(text)
+        heads = [F.when(size.isNotNull(), F.array(F.struct(F.lit("").alias("head"), F.lit("").alias("rest"))))] if 0 in self.lengths else []
+        for k in [k for k in self.lengths if k]:
+            heads.append(F.when(size >= k, F.transform(F.sequence(F.lit(1), size - k + 1), self._beginning(F.col(text), k))))
+        none = F.array().cast("array<struct<head:string,rest:string>>")
+        found = F.array_distinct(F.concat(none, *[F.coalesce(h, none) for h in heads]))
+        kept = [c for c in df.columns if c != text]
+        places = df.select(*kept, F.explode(found).alias("_at")).select(*kept, F.col("_at.head").alias("_head"), "_at.rest")
+        return places.join(self.phrases, "_head").where(F.startswith("rest", F.col("phrase"))).drop("_head", "rest")
 
     def matches(self, df: DataFrame, key: list[str], text: str = "text") -> DataFrame:
-        parts = []
-        empty_ids = self._empty_phrase_ids()
-        if empty_ids:
-            # An empty phrase occurs in every text.
-            ids = F.array(*[F.lit(i).cast("bigint") for i in empty_ids])
-            parts.append(
-                df.where(F.col(text).isNotNull())
-                .select("*", F.explode(ids).alias("phrase_id"))
-                .withColumn("phrase", F.lit(""))
-            )
-        if self.window is not None:
-            k = self.window
-            starts = F.sequence(F.lit(1), F.greatest(F.length(text) - k + 1, F.lit(0)))
-            windows = F.array_distinct(F.transform(starts, lambda i: F.substring(F.col(text), i, k)))
-            # sequence(1, 0) counts down, so texts shorter than k get no windows.
-            windows = F.when(F.length(text) >= k, windows).otherwise(F.array().cast("array<string>"))
-            grams = df.select(*key, F.explode(windows).alias("_gram"))
-            heads = self.phrases.where(F.length("phrase") > 0).withColumn("_gram", F.substring("phrase", 1, k))
-            candidates = grams.join(heads, "_gram").drop("_gram")
-            confirmed = df.join(candidates, key).where(F.contains(F.col(text), F.col("phrase")))
-            parts.append(confirmed)
-        if not parts:
-            return df.select("*", F.lit(None).cast("bigint").alias("phrase_id"), F.lit(None).cast("string").alias("phrase")).where(F.lit(False))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _empty_phrase_ids(self) -> list[int]:
-        empty = self.phrases.where(F.length("phrase") == 0)
-        if empty.count() > MAX_EMPTY_IDS:
-            raise ValueError("too many empty phrases to list")
-        return sorted(r.phrase_id for r in empty.select("phrase_id").collect())
+        """One row per input row and watch-list row whose phrase occurs in the text.
+
+        A stream can't be joined with itself to fetch its texts: its rows come
+        without the text and may repeat.
+        """
+        if df.isStreaming:
+            return self._hits(df, text)
+        return df.join(self._hits(df.select(*key, text), text).distinct(), key)
 
     def keep_flagged(self, df: DataFrame, key: list[str], text: str = "text") -> DataFrame:
-        hits = self.matches(df.select(*key, text), key, text).select(*key).distinct()
+        """Rows whose text contains at least one phrase; those of a stream as in :meth:`matches`."""
+        if df.isStreaming:
+            return self._hits(df, text).drop("phrase_id", "phrase")
+        hits = self._hits(df.select(*key, text), text).select(*key).distinct()
         return df.join(hits, key, "left_semi")
 
 

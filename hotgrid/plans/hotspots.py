@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hotgrid.functions.grid import DEFAULT_GRID, FINE_GRID, PLAIN_GRID, PLANE_HEIGHT, PLANE_WIDTH, GridSpec
 from hotgrid.functions.numbers import is_finite
 from hotgrid.operators import cells as C
-from hotgrid.operators.flagging import flagged_cells, flagged_rows, parsed_cells, parsed_flags, parsed_rows
+from hotgrid.operators.flagging import Matcher, flagged_cells, flagged_rows, parsed_cells, parsed_flags, parsed_rows
 from hotgrid.operators.messages import RECORD_KEY, distinct_records
 from hotgrid.plans import inputs
 from hotgrid.sources.storage import ensure_checkpoint_dir
@@ -37,11 +37,20 @@ def flagged_messages(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_records(rows.select(*RECORD_KEY, "x", "y", "text"))
 
 
+def _phrase_hits(records: DataFrame, matcher: Matcher, *columns: str) -> DataFrame:
+    """``columns`` of each distinct record and watch-list row whose phrase occurs in its text.
+
+    Texts are matched where they are read; repeated landings go afterwards, on
+    rows of record key and phrase.
+    """
+    rows = DEFAULT_GRID.with_cell(parsed_rows(records)) if "cell" in columns else parsed_rows(records)
+    found = matcher.matches(rows, RECORD_KEY).select(*RECORD_KEY, *columns)
+    return found.dropDuplicates([*RECORD_KEY, "phrase_id"])
+
+
 def phrase_matches(spark: SparkSession, folder: str) -> DataFrame:
     """One row per flagged record and watch-list row whose phrase occurs in its text."""
-    parsed = distinct_records(parsed_rows(inputs.records(spark, folder)).select(*RECORD_KEY, "text"))
-    hits = inputs.matcher(spark, folder).matches(parsed, RECORD_KEY)
-    return hits.select(*RECORD_KEY, "phrase_id", "phrase")
+    return _phrase_hits(inputs.records(spark, folder), inputs.matcher(spark, folder), "phrase_id", "phrase")
 
 
 # ------------------------------------------------------------------- cells
@@ -140,17 +149,13 @@ def offmap_flagged_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per (cell, phrase_id): distinct records in the cell whose text contains the phrase."""
-    rows = distinct_records(
-        DEFAULT_GRID.with_cell(parsed_rows(inputs.records(spark, folder))).select(*RECORD_KEY, "cell", "text")
-    )
-    hits = inputs.matcher(spark, folder).matches(rows, RECORD_KEY)
+    hits = _phrase_hits(inputs.records(spark, folder), inputs.matcher(spark, folder), "cell", "phrase_id")
     return hits.groupBy("cell", "phrase_id").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def phrase_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per watch-list row: distinct parsable records containing its phrase (0 when none)."""
-    texts = distinct_records(parsed_rows(inputs.records(spark, folder)).select(*RECORD_KEY, "text"))
-    hits = inputs.matcher(spark, folder).matches(texts, RECORD_KEY)
+    hits = _phrase_hits(inputs.records(spark, folder), inputs.matcher(spark, folder), "phrase_id")
     per_id = hits.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("hits"))
     listed = inputs.phrases(spark, folder).where(F.col("phrase").isNotNull())
     return listed.join(per_id, "phrase_id", "left").select(
@@ -168,9 +173,7 @@ def cell_phrase_lift(spark: SparkSession, folder: str) -> DataFrame:
     ``LIFT_MIN_HITS`` records are left out.
     """
     records = inputs.records(spark, folder)
-    rows = DEFAULT_GRID.with_cell(parsed_rows(records)).select(*RECORD_KEY, "cell", "text")
-    hits = inputs.matcher(spark, folder).matches(rows, RECORD_KEY).select(*RECORD_KEY, "cell", "phrase_id")
-    hits = hits.dropDuplicates([*RECORD_KEY, "phrase_id"])
+    hits = _phrase_hits(records, inputs.matcher(spark, folder), "cell", "phrase_id")
     per_pair = hits.groupBy("cell", "phrase_id").agg(F.count(F.lit(1)).alias("hits"))
     per_phrase = hits.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("_phrase_hits"))
     messages = C.cell_counts(parsed_cells(records)).withColumnRenamed("count", "messages")
@@ -195,8 +198,7 @@ def phrase_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     Pairs are formed inside each record from its own matches (a handful of
     phrases), never across records.
     """
-    texts = distinct_records(parsed_rows(inputs.records(spark, folder)).select(*RECORD_KEY, "text"))
-    hits = inputs.matcher(spark, folder).matches(texts, RECORD_KEY)
+    hits = _phrase_hits(inputs.records(spark, folder), inputs.matcher(spark, folder), "phrase_id")
     ids = hits.groupBy(*RECORD_KEY).agg(F.array_sort(F.collect_set("phrase_id")).alias("ids"))
     pairs = ids.select(
         F.explode(

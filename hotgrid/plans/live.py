@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hotgrid.operators.legacy import valid_counts
 from hotgrid.plans import inputs
-from hotgrid.sources.storage import new_job_dir
+from hotgrid.sources.storage import new_job_dir, read_written
 from hotgrid.sources.tables import read_table, stream_table, table_path
 from hotgrid.streaming import jobs
 
@@ -42,7 +42,7 @@ def console_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The up-to-ten updated (cell, count) rows the counter prints per micro-batch, with the batch id."""
     paths = _paths(spark, "preview")
     jobs.run_hotspot_counter(spark, _stream(spark, folder), inputs.matcher(spark, folder), paths, keep_preview=True)
-    return spark.read.parquet(paths.preview).select("batch_id", "cell", "count")
+    return read_written(spark, paths.preview, jobs.PREVIEW_SCHEMA)
 
 
 def message_changelog(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators import cells as C
 from hotgrid.operators.corpus import corpus_texts, encode_rows, inject_phrases, round_robin
-from hotgrid.operators.flagging import flagged_cells
+from hotgrid.operators.flagging import Matcher, flagged_cells
 from hotgrid.plans import inputs
 from hotgrid.sources.storage import new_job_dir
 from hotgrid.sources.tables import read_table
@@ -60,26 +60,44 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return encode_rows(_injected(spark, folder, False))
 
 
-def published_messages(spark: SparkSession, folder: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Publish every encodable position as a message with a null key and return what was sent."""
-    messages = _messages(spark, folder).select("seq", "text_id", "phrase", "value")
-    publish(messages, target or new_job_dir(spark, "published"), fmt)
+def _written_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of :func:`_messages`, computed once and kept in the job's own folder."""
+    messages, path = _messages(spark, folder), new_job_dir(spark, "messages")
+    messages.write.parquet(path)
+    return spark.read.schema(messages.schema).parquet(path)
+
+
+def published_messages(
+    spark: SparkSession, folder: str, target: str | None = None, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Publish every encodable position as a message with a null key and return what was sent.
+
+    For a live topic, ``fmt="kafka"`` and ``options`` with
+    ``kafka.bootstrap.servers`` and ``topic``.
+    """
+    messages = _written_messages(spark, folder).select("seq", "text_id", "phrase", "value")
+    publish(messages, target or new_job_dir(spark, "published"), fmt, options)
     return messages
 
 
 def publish_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Publish positions, count what was published, and set it beside the counts expected from the positions.
 
-    ``published`` counts flagged messages per cell after parsing the wire
-    values; ``expected`` counts them straight from the positions and spliced
+    ``published`` reads the topic back and counts flagged messages per cell
+    after parsing the wire values; ``expected`` counts them straight from the positions and spliced
     texts (with comma-spaces removed, as parsing does). ``agrees`` is true
     when the two halves fit together.
     """
-    messages = _messages(spark, folder)
-    target = new_job_dir(spark, "round-trip")
-    publish(messages.select("value"), f"{target}/topic")
-    landed = landed_from_messages(messages.select("seq", "value"))
-    matcher = inputs.matcher(spark, folder)
+    messages = _written_messages(spark, folder)
+    topic = f"{new_job_dir(spark, 'round-trip')}/topic"
+    publish(messages.select("value"), topic)
+    return compare_published(spark, messages, topic, inputs.matcher(spark, folder))
+
+
+def compare_published(spark: SparkSession, messages: DataFrame, topic: str, matcher: Matcher) -> DataFrame:
+    """Counts per cell of the messages in ``topic`` beside those expected from ``messages``."""
+    sent = spark.read.parquet(topic).select(F.monotonically_increasing_id().alias("seq"), "value")
+    landed = landed_from_messages(sent)
     published = C.cell_counts(flagged_cells(landed, matcher)).withColumnRenamed("count", "published")
     direct = messages.select("seq", "x", "y", F.replace("text", F.lit(", "), F.lit("")).alias("text"))
     direct = matcher.keep_flagged(direct, ["seq"])

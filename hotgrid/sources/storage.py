@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def state_root(spark: SparkSession) -> str:
@@ -57,14 +58,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{state_root(spark)}/rdd-checkpoints")
 
 
-def write_once(df, path: str) -> None:
-    """Write ``df`` as Parquet to ``path`` unless a complete copy is there already.
+def _complete_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first folder in ``path`` that holds Spark's ``_SUCCESS`` marker."""
+    attempts = sorted(f"{path}/{name}" for name in list_children(spark, path))
+    return next((attempt for attempt in attempts if exists(spark, f"{attempt}/_SUCCESS")), None)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet into ``path`` unless a complete copy is there already.
 
     For per-batch outputs that a replayed micro-batch would write again with
-    the same rows: a complete folder (with Spark's ``_SUCCESS`` marker) is
-    kept as it is; otherwise the rows are appended, which leaves the hidden
-    files of an interrupted attempt in place instead of deleting anything.
+    the same rows. Each attempt has a folder of its own; what an interrupted
+    one left is never read, nor deleted. Read with :func:`read_written`.
+    """
+    if not _complete_attempt(df.sparkSession, path):
+        df.write.parquet(f"{path}/{uuid.uuid4().hex[:12]}")
+
+
+def read_written(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """What :func:`write_once` wrote into the folders of ``root``, one complete copy of each."""
+    found = [_complete_attempt(spark, f"{root}/{name}") for name in list_children(spark, root)]
+    paths = [path for path in found if path]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_whole(df: DataFrame) -> None:
+    """Compute ``df`` in full and keep nothing.
+
+    A replayed micro-batch whose result is stored already must still be read
+    to its end, or Spark finds its streaming state uncommitted and stops the query.
     """
-    if exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(path)
+    df.write.format("noop").mode("overwrite").save()

@@ -78,7 +78,7 @@ def _spread_out(df: DataFrame, cores: int) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+    """Spread a scan that arrives as a single split over the cluster's cores.
 
     Parsing and matching run before the first shuffle, in the scan's tasks.
     A small table stored as one row group is read by one task, so it is
@@ -87,7 +87,7 @@ def spread(df: DataFrame) -> DataFrame:
     extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() == 1:
         return _spread_out(df, cores)
     return df
 
