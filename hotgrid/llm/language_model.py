@@ -45,7 +45,7 @@ ENDINGS, FOLLOWERS = 4096, 64
 DISCOUNT, STRENGTH = 0.8, 1.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 1.0
 ROUNDS, SWEEPS = 2, 4
-HEAD_WORDS = 150_000
+HEAD_WORDS = 250_000
 # Distinct words and tokens a task holds before it passes its counts on.
 HELD_WORDS, HELD_TOKENS = 400_000, 4_000_000
 
@@ -60,6 +60,13 @@ def tokens_of(text: str | None) -> list[bytes]:
     return words
 
 
+class WordNumbers(dict):
+    """Numbers of known words; any other word has the number -1."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1
+
+
 class TokenStream:
     """Numbers the tokens of many texts and keeps the ending and follower bucket of each."""
 
@@ -275,12 +282,13 @@ def score_texts(docs: DataFrame, classes: np.ndarray, words: DataFrame, totals:
     train_tokens = int(totals.customers.sum())
     norm = float(np.log10(train_tokens + totals.known + 1))
     head = model.orderBy(F.desc("total"), "word").limit(HEAD_WORDS).toArrow()
-    table = totals.backoff[None, :] * head["root"].to_numpy()[:, None]
+    table = np.outer(head["root"].to_numpy(), totals.backoff).astype(np.float32)
     row = np.repeat(np.arange(len(head)), [len(x) for x in head["contexts"]])
     table[row, np.array(head["contexts"].combine_chunks().flatten())] += np.array(head["mass"].combine_chunks().flatten())
-    number = {word: k for k, word in enumerate(head["word"].to_pylist())}
+    np.log10(table, out=table)
+    number = WordNumbers((word, k) for k, word in enumerate(head["word"].to_pylist()))
     shared = docs.sparkSession.sparkContext.broadcast(
-        (number, np.log10(table).astype(np.float32), np.log10(head["total"].to_numpy() + 1) - norm)
+        (number, table, np.log10(head["total"].to_numpy() + 1) - norm)
     )
     id_type = docs.schema[id_col].dataType.simpleString()
     known_kinds = classes[np.fromiter((zlib.crc32(w[-3:]) % ENDINGS for w in number), np.int64, len(number))]
@@ -288,13 +296,13 @@ def score_texts(docs: DataFrame, classes: np.ndarray, words: DataFrame, totals:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (number, scores, base), (classes, known_kinds) = shared.value, kinds_shared.value
-        position, end, first = number.get, classes[zlib.crc32(END) % ENDINGS], np.zeros(1, np.int64)
+        position, end, first = number.__getitem__, classes[zlib.crc32(END) % ENDINGS], np.zeros(1, np.int64)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             heads, rare = [], ([], [], [])
             for text in batch.column(1):
                 tokens = tokens_of(text.as_py())
-                at = np.fromiter((position(w, -1) for w in tokens), np.int64, len(tokens))
+                at = np.fromiter(map(position, tokens), np.int64, len(tokens))
                 unseen = np.flatnonzero(at < 0)
                 kinds = known_kinds[at] if len(known_kinds) else np.zeros(len(at), np.int64)
                 others = [tokens[k] for k in unseen.tolist()]
