@@ -282,7 +282,7 @@ def score_texts(docs: DataFrame, classes: np.ndarray, words: DataFrame, totals:
     train_tokens = int(totals.customers.sum())
     norm = float(np.log10(train_tokens + totals.known + 1))
     head = model.orderBy(F.desc("total"), "word").limit(HEAD_WORDS).toArrow()
-    table = np.outer(head["root"].to_numpy(), totals.backoff).astype(np.float32)
+    table = np.outer(head["root"].to_numpy().astype(np.float32), totals.backoff.astype(np.float32))
     row = np.repeat(np.arange(len(head)), [len(x) for x in head["contexts"]])
     table[row, np.array(head["contexts"].combine_chunks().flatten())] += np.array(head["mass"].combine_chunks().flatten())
     np.log10(table, out=table)

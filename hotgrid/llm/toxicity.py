@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from hotgrid.llm.tables import read_columns
 from hotgrid.llm.text_samples import labelled_sample, remainder
 
-TRAIN_ROWS = 16_000
+TRAIN_ROWS = 8_000
 NGRAMS = (4, 5, 6)
 TABLE_BITS = 21
 # How many standard errors apart an n-gram's frequencies must be to become a feature.
 CLEAR = 5.0
+# The clearest n-grams that the regression may use.
+FEATURES = 4_000
 SMOOTHING = 0.5
 THRESHOLD = 0.7
 
@@ -62,7 +64,7 @@ class NgramModel:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[slots].sum(dtype=np.float64), -30, 30))))
 
 
-def train(texts: list[str], labels: np.ndarray, steps: int = 400, decay: float = 1e-3) -> NgramModel:
+def train(texts: list[str], labels: np.ndarray, steps: int = 800, decay: float = 1e-3) -> NgramModel:
     """Fit the classifier; with a single label present it always answers that label's share."""
     size, positive = 1 << TABLE_BITS, labels == 1
     n1, n0 = int(positive.sum()), int((~positive).sum())
@@ -75,16 +77,18 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 400, decay: float =
     p, q = (toxic + SMOOTHING) / (n1 + 2 * SMOOTHING), (clean + SMOOTHING) / (n0 + 2 * SMOOTHING)
     ratio = np.log(p / (1 - p)) - np.log(q / (1 - q))
     pooled = (toxic + clean + SMOOTHING) / (n1 + n0 + 2 * SMOOTHING)
-    features = np.flatnonzero(np.abs(p - q) > CLEAR * np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0)))
+    apart = np.abs(p - q) / np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0))
+    features = np.argsort(-apart, kind="stable")[:FEATURES]
+    features = features[apart[features] > CLEAR]
     if not len(features):
         return NgramModel(weights, float(np.log((n1 + 0.5) / (n0 + 0.5))))
-    place = np.full(size, -1)
+    place = np.full(size, -1, np.int32)
     place[features] = np.arange(len(features))
     rows, columns = [], []
     for row, text in enumerate(texts):
         found = place[np.unique(ngram_slots(text))]
         found = found[found >= 0]
-        rows.append(np.full(len(found), row))
+        rows.append(np.full(len(found), row, np.int32))
         columns.append(found)
     row, column = np.concatenate(rows), np.concatenate(columns)
     value, target = ratio[features][column], positive.astype(float)
@@ -96,8 +100,8 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 400, decay: float =
     for _ in range(steps):
         margin = np.bincount(row, value * beta[column], len(texts)) + bias
         error = share * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - target)
-        velocity = 0.9 * velocity - rate * (np.bincount(column, value * error[row], len(features)) + decay * beta / len(features))
-        bias_velocity = 0.9 * bias_velocity - rate * error.sum()
+        velocity = 0.98 * velocity - rate * (np.bincount(column, value * error[row], len(features)) + decay * beta / len(features))
+        bias_velocity = 0.98 * bias_velocity - rate * error.sum()
         beta, bias = beta + velocity, bias + bias_velocity
     weights[features] = beta * ratio[features]
     return NgramModel(weights, float(bias))
