@@ -318,14 +318,14 @@ def score_texts(docs: DataFrame, classes: np.ndarray, words: DataFrame, totals:
             # The row of a text has a key that is no word, so the join deals these rows out evenly.
             keys = pa.array([b"\n%d" % r for r in rows.tolist()], pa.binary())
             names = ["row", "id", "word", "context", "n_tokens", "n_known", "base", "score"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int64()), batch.column(0), keys, pa.nulls(len(rows), pa.int32()), pa.array(tokens, pa.int64()),
-                 pa.array(known, pa.int64()), pa.array(bases, pa.float64()), pa.array(sums, pa.float64())], names)
+            scored = [pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(bases, pa.float64()), pa.array(sums, pa.float64())]
+            no_context = pa.nulls(len(rows), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), batch.column(0), keys, no_context, *scored], names)
             n = len(rare[1])
             if n:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(rare[0])), pa.nulls(n, batch.column(0).type), pa.array(rare[1], pa.binary()),
-                     pa.array(np.concatenate(rare[2]).astype(np.int32)), *[pa.nulls(n, pa.int64())] * 2, *[pa.nulls(n, pa.float64())] * 2], names)
+                keyed = [pa.array(np.concatenate(rare[0])), pa.nulls(n, batch.column(0).type), pa.array(rare[1], pa.binary())]
+                nothing = [pa.nulls(n, column.type) for column in scored]
+                yield pa.RecordBatch.from_arrays([*keyed, pa.array(np.concatenate(rare[2]).astype(np.int32)), *nothing], names)
 
     schema = f"row bigint, id {id_type}, word binary, context int, n_tokens bigint, n_known bigint, base double, score double"
     parts = docs.select(id_col, text_col).mapInArrow(run, schema).join(model, "word", "left")

@@ -96,12 +96,13 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     A document that repeats an id is merged with the other rows of that id.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+
+    def part(whole: bool, value: Column) -> Column:
+        return F.struct(F.lit(whole).alias("whole"), value.alias("part"))
+
     # A line is looked up on its own where the document has several.
-    texts = docs.select(
-        F.col(id_col),
-        F.explode(F.array_distinct(F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("part"))),
-                  F.transform(F.split(text, r"\R"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part")))))).alias("_text"),
-    )
+    lines = F.transform(F.split(text, r"\R"), lambda line: part(False, line))
+    texts = docs.select(id_col, F.explode(F.array_distinct(F.concat(F.array(part(True, text)), lines))).alias("_text"))
     digests = texts.select(id_col, "_text.whole", F.sha2(canonical(F.col("_text.part")), 256).alias("digest"))
     found = digests.join(F.broadcast(known_digests(docs.sparkSession)), "digest")
     return found.groupBy(id_col).agg(

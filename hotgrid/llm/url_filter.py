@@ -41,7 +41,7 @@ UNWANTED_WORDS = (
     "track", "tracker", "popup", "doorway", "pills", "viagra", "cialis", "pharma", "steroids", "replica", "fake", "cheap",
     "discount", "free", "win", "prize", "bonus", "loan", "payday", "crypto", "forex", "torrent", "warez", "crack", "keygen",
     "malware", "phish", "virus", "scam", "bitcoin", "miracle", "diet", "followers", "coupon",
-)
+)
 ORDINARY_WORDS = (
     "news", "times", "herald", "tribune", "library", "museum", "school", "college", "university", "science", "nature", "history",
     "garden", "kitchen", "recipes", "travel", "maps", "weather", "health", "clinic", "hospital", "city", "council", "parish",
@@ -53,7 +53,7 @@ ORDINARY_WORDS = (
     "table", "stable", "marble", "noble", "fable", "cable", "double", "humble", "student", "parent", "talent", "garment", "event",
     "print", "plant", "front", "giant", "continent", "habitat", "format", "boat", "wheat", "combat", "nation", "fiction", "motion",
     "auction", "edition", "morning", "painting", "building", "spring", "father", "mother", "brother", "feather", "thread", "thesis",
-)
+)
 # Most hosts have names without a meaning; these syllables make up some for the ordinary urls.
 SYLLABLES = "an ar bel con dor en er fin gal hen in kel lan mor nor on per ren sol ter than ver wen".split()
 

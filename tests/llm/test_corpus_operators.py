@@ -91,7 +91,10 @@ def test_near_duplicates_of_odd_texts(docs, no_docs):
 def test_benchmark_overlap_equals_search(spark, docs, part_words):
     items = [(1, prose(1, 200)[30:300]), (2, "one"), (3, None), (4, "  "), (5, prose(2, 90)), (2, "one")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
     want = []
     for doc in docs.collect():
         tokens, hit, found = words(doc.text), set(), set()
