@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotgrid.operators.flagging import flagged_cells
 from hotgrid.operators.messages import RECORD_KEY, distinct_records, quarantined_records
-from hotgrid.operators.ordering import number_in_order, prior_max
+from hotgrid.operators.ordering import prior_max
+from hotgrid.operators.timeline import hour_start
 from hotgrid.plans import inputs
-from hotgrid.plans.sql_statements import RECORDS_CTE, PARSED_CTE
+from hotgrid.plans.sql_statements import FLAGGED_CTE, PARSED_CTE, RECORDS_CTE
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,31 +69,16 @@ def redelivered_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Maximal runs of offsets missing inside each partition's landed range.
 
-    An offset without a successor (other than the last) starts a gap; one
-    without a predecessor (other than the first) ends one. Starts and ends
-    are paired by rank within the partition, so no partition is ever
-    gathered into one task.
+    The largest earlier offset of a record's partition is the one before it;
+    where the two aren't neighbours, the offsets between them are missing.
     """
-    offs = inputs.records(spark, folder).select(*RECORD_KEY).distinct()
-    bounds = offs.groupBy("topic_partition").agg(F.min("record_offset").alias("_lo"), F.max("record_offset").alias("_hi"))
-    has_next = offs.select("topic_partition", (F.col("record_offset") - 1).alias("record_offset"))
-    has_prev = offs.select("topic_partition", (F.col("record_offset") + 1).alias("record_offset"))
-    starts = (
-        offs.join(has_next, RECORD_KEY, "left_anti")
-        .join(bounds, "topic_partition")
-        .where(F.col("record_offset") < F.col("_hi"))
-        .select("topic_partition", (F.col("record_offset") + 1).alias("gap_start"))
-    )
-    ends = (
-        offs.join(has_prev, RECORD_KEY, "left_anti")
-        .join(bounds, "topic_partition")
-        .where(F.col("record_offset") > F.col("_lo"))
-        .select("topic_partition", (F.col("record_offset") - 1).alias("gap_end"))
-    )
-    ranked_starts = number_in_order(starts, ["topic_partition"], ["topic_partition", "gap_start"], "_k")
-    ranked_ends = number_in_order(ends, ["topic_partition"], ["topic_partition", "gap_end"], "_k")
-    return ranked_starts.join(ranked_ends, ["topic_partition", "_k"]).select(
-        "topic_partition", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")
+    offsets = inputs.records(spark, folder).select(*RECORD_KEY).distinct().withColumn("_offset", F.col("record_offset"))
+    paired = prior_max(offsets, ["topic_partition"], ["record_offset"], "_offset", "_before")
+    return paired.where(F.col("record_offset") > F.col("_before") + 1).select(
+        "topic_partition",
+        (F.col("_before") + 1).alias("gap_start"),
+        (F.col("record_offset") - 1).alias("gap_end"),
+        (F.col("record_offset") - F.col("_before") - 1).alias("missing"),
     )
 
 
@@ -111,6 +98,22 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
     return _late(inputs.records(spark, folder))
 
 
+def late_flagged_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition and UTC hour: flagged records, how many came late, their share and the largest lateness.
+
+    Shows what a watermark of a given length would drop.
+    """
+    records = inputs.records(spark, folder)
+    flagged = flagged_cells(records, inputs.matcher(spark, folder), carry=("broker_ts",))
+    judged = flagged.join(_late(records).select(*RECORD_KEY, "lateness_us"), RECORD_KEY, "left")
+    per_hour = judged.groupBy("topic_partition", hour_start().alias("window_start")).agg(
+        F.count(F.lit(1)).alias("flagged"),
+        F.count("lateness_us").alias("late"),
+        F.coalesce(F.max("lateness_us"), F.lit(0)).cast("bigint").alias("max_lateness_us"),
+    )
+    return per_hour.withColumn("late_share", F.col("late") / F.col("flagged"))
+
+
 def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: landings, records, offset and time ranges, late and unparsable records."""
     recs = inputs.records(spark, folder)
@@ -166,6 +169,17 @@ SELECT topic_partition, record_offset, broker_ts, epoch_us(prior) - epoch_us(bro
 FROM p WHERE prior > broker_ts
 """
 
+LATE_FLAGGED_SHARE_SQL = "WITH" + FLAGGED_CTE + """,
+p AS (
+  SELECT topic_partition, record_offset, epoch_us(max(broker_ts) OVER (PARTITION BY topic_partition ORDER BY record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(broker_ts) AS lateness
+  FROM records
+)
+SELECT topic_partition, time_bucket(INTERVAL 1 HOUR, broker_ts) AS window_start, count(*) AS flagged,
+       count(*) FILTER (WHERE lateness > 0) AS late, count(*) FILTER (WHERE lateness > 0) / count(*) AS late_share,
+       coalesce(max(lateness) FILTER (WHERE lateness > 0), 0) AS max_lateness_us
+FROM flagged JOIN p USING (topic_partition, record_offset) GROUP BY 1, 2
+"""
+
 PARTITION_SUMMARY_SQL = "WITH" + PARSED_CTE + """,
 late AS (
   SELECT topic_partition, count(*) AS late FROM (

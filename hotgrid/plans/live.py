@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hotgrid.operators.cells import markers
 from hotgrid.operators.legacy import valid_counts
 from hotgrid.plans import inputs
+from hotgrid.plans.serving import RESUMED_COUNTS_BATCH_SQL
 from hotgrid.sources.storage import new_job_dir, read_written
 from hotgrid.sources.tables import read_table, stream_table, table_path
 from hotgrid.streaming import jobs
+from hotgrid.streaming.runner import LIVE, run_until
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +41,25 @@ def resumed_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def live_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Map markers kept up to date by a live counter that took over the stored counts.
+
+    The counter runs on its 10-second trigger until every landed record is
+    counted, is then told to stop, and the markers are read from its serving table.
+    """
+    base, paths = valid_counts(read_table(spark, folder, "stored_counts")), _paths(spark, "map")
+    query, table = jobs.start_hotspot_counter(
+        spark, _stream(spark, folder), inputs.matcher(spark, folder), paths, trigger=LIVE, base=base, preview_rows=0
+    )
+
+    def all_counted() -> bool:
+        query.processAllAvailable()
+        return True
+
+    run_until(query, all_counted)
+    return markers(table.read())
+
+
 def console_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The up-to-ten updated (cell, count) rows the counter prints per micro-batch, with the batch id."""
     paths = _paths(spark, "preview")
@@ -75,6 +97,13 @@ def watermarked_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_windowed_counts(spark, _stream(spark, folder), inputs.matcher(spark, folder), _paths(spark, "windows"))
 
 
+LIVE_MAP_SQL = RESUMED_COUNTS_BATCH_SQL.replace("WITH", "WITH resumed AS (WITH", 1) + """)
+SELECT cell, count, CAST(34 * (cell % 100) + 17 AS DOUBLE) AS x,
+       CAST(24 * (cell // 100) + 12 AS DOUBLE) AS y,
+       count / total AS share, count / total * 2000 AS area, count / total * 80000 AS marker_size
+FROM resumed, (SELECT sum(count) AS total FROM resumed)
+"""
+
 INGESTED_RECORDS_SQL = """
 SELECT DISTINCT topic_partition, record_offset, broker_ts, topic, decode(payload) AS value FROM wire_records
 """

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from hotgrid.operators import cells as C
 from hotgrid.operators.corpus import corpus_texts, encode_rows, inject_phrases, round_robin
 from hotgrid.operators.flagging import Matcher, flagged_cells
+from hotgrid.operators.messages import RECORD_KEY, distinct_records
+from hotgrid.operators.ordering import number_in_order
 from hotgrid.plans import inputs
 from hotgrid.sources.storage import new_job_dir
 from hotgrid.sources.tables import read_table
-from hotgrid.sources.topic import landed_from_messages, publish
+from hotgrid.sources.topic import landed_from_messages, publish, replay
 
 
 def _texts(spark: SparkSession, folder: str, quoted: bool = False) -> DataFrame:
@@ -80,6 +82,24 @@ def published_messages(
     return messages
 
 
+def replayed_records(
+    spark: SparkSession, folder: str, target: str | None = None, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Send the landed topic back into a live one, unchanged and in order, and return what was sent.
+
+    One message per record, unparsable ones included; ``position`` is its
+    place in its partition of the new topic, from 0 without gaps.
+    """
+    columns = [*RECORD_KEY, "broker_ts", "record_key", "payload"]
+    records = distinct_records(read_table(spark, folder, "wire_records").select(*columns))
+    numbered = number_in_order(records, ["topic_partition"], ["topic_partition", "record_offset"], "position")
+    numbered, path = numbered.withColumn("position", F.col("position") - 1), new_job_dir(spark, "replay")
+    numbered.write.parquet(path)
+    messages = spark.read.schema(numbered.schema).parquet(path)
+    replay(messages, target or new_job_dir(spark, "replayed-topic"), fmt, options)
+    return messages.select(*RECORD_KEY, "position", "broker_ts", "record_key", "payload")
+
+
 def publish_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Publish positions, count what was published, and set it beside the counts expected from the positions.
 
@@ -126,3 +146,9 @@ ROUND_ROBIN_TEXTS_SQL = "WITH" + _TEXTS + """
 SELECT p.seq, t.text_id, t.text FROM publish_points p
 JOIN texts t ON t.text_id = p.seq % (SELECT count(*) FROM texts)
 """
+
+REPLAYED_RECORDS_SQL = """
+SELECT topic_partition, record_offset, row_number() OVER (PARTITION BY topic_partition ORDER BY record_offset) - 1 AS position,
+       broker_ts, record_key, payload
+FROM (SELECT DISTINCT topic_partition, record_offset, broker_ts, record_key, payload FROM wire_records)
+"""

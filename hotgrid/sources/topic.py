@@ -34,6 +34,24 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", options: dict | No
         out.format(fmt).save(target)
 
 
+def replay(messages: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Send landed records into a topic that starts empty, each to its own partition with its key.
+
+    ``messages`` has ``topic_partition, position, broker_ts, record_key,
+    payload``. In a Kafka topic (``options`` as in :func:`publish`) one sender
+    passes each partition's records on in order of ``position``, since the broker keeps the
+    order of arrival; the broker stamps its own time, so the record's time
+    travels in the header ``broker_ts``, in microseconds. A file topic keeps place and time as columns.
+    """
+    columns = [F.col("topic_partition").alias("partition"), F.col("record_key").alias("key"), F.col("payload").alias("value")]
+    if fmt == "kafka":
+        time = F.struct(F.lit("broker_ts").alias("key"), F.unix_micros("broker_ts").cast("string").cast("binary").alias("value"))
+        ordered = messages.repartition("topic_partition").sortWithinPartitions("topic_partition", "position")
+        ordered.select(*columns, F.array(time).alias("headers")).write.format(fmt).options(**(options or {})).save()
+    else:
+        messages.select(*columns, "position", F.col("broker_ts").alias("timestamp")).write.format(fmt).options(**(options or {})).save(target)
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
     """The live topic as a stream with the landed table's schema (requires the Kafka connector)."""
     raw = (
