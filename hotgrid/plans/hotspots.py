@@ -163,22 +163,24 @@ def phrase_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cell_phrase_lift(spark: SparkSession, folder: str) -> DataFrame:
+def cell_phrase_lift(spark: SparkSession, folder: str, min_hits: int = LIFT_MIN_HITS) -> DataFrame:
     """Per (cell, phrase_id): how much more often the phrase occurs in the cell than across the map.
 
     ``hits`` counts the cell's distinct parsable records containing the
     phrase, ``messages`` all of the cell's distinct parsable records;
     ``cell_rate = hits / messages``, ``map_rate`` is the same share over the
     whole map, and ``lift = cell_rate / map_rate``. Pairs with fewer than
-    ``LIFT_MIN_HITS`` records are left out.
+    ``min_hits`` records are left out.
     """
     records = inputs.records(spark, folder)
     hits = _phrase_hits(records, inputs.matcher(spark, folder), "cell", "phrase_id")
-    per_pair = hits.groupBy("cell", "phrase_id").agg(F.count(F.lit(1)).alias("hits"))
-    per_phrase = hits.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("_phrase_hits"))
-    messages = C.cell_counts(parsed_cells(records)).withColumnRenamed("count", "messages")
+    # Both tables are read twice, and hold no more than the map's cells times the listed phrases.
+    ensure_checkpoint_dir(spark)
+    per_pair = hits.groupBy("cell", "phrase_id").agg(F.count(F.lit(1)).alias("hits")).checkpoint(eager=True)
+    per_phrase = per_pair.groupBy("phrase_id").agg(F.sum("hits").alias("_phrase_hits"))
+    messages = C.cell_counts(parsed_cells(records)).withColumnRenamed("count", "messages").checkpoint(eager=True)
     total = C.total_of(messages, "messages")
-    joined = per_pair.where(F.col("hits") >= LIFT_MIN_HITS).join(messages, "cell").join(per_phrase, "phrase_id")
+    joined = per_pair.where(F.col("hits") >= min_hits).join(messages, "cell").join(per_phrase, "phrase_id")
     cell_rate = F.col("hits") / F.col("messages")
     map_rate = F.col("_phrase_hits") / total
     return joined.select(

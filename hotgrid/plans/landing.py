@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators.flagging import flagged_cells
-from hotgrid.operators.messages import RECORD_KEY, distinct_records, quarantined_records
+from hotgrid.operators.messages import RECORD_KEY, classify_messages, distinct_records
 from hotgrid.operators.ordering import prior_max
 from hotgrid.operators.timeline import hour_start
 from hotgrid.plans import inputs
@@ -115,33 +115,25 @@ def late_flagged_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic partition: landings, records, offset and time ranges, late and unparsable records."""
-    recs = inputs.records(spark, folder)
-    landed = recs.groupBy("topic_partition").agg(
-        F.count(F.lit(1)).alias("landings"),
+    """Per topic partition: landings, records, offset and time ranges, late and unparsable records.
+
+    One scan judges each payload where it is read; the shuffles carry keys, times and that verdict.
+    """
+    decoded = inputs.records(spark, folder).select(*RECORD_KEY, "broker_ts", F.col("payload").cast("string").alias("value"))
+    judged = classify_messages(decoded).select(*RECORD_KEY, "broker_ts", F.col("reason").isNotNull().alias("reject"))
+    records = judged.groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("landings"), F.min("broker_ts").alias("broker_ts"), F.bool_or("reject").alias("reject")
+    )
+    with_prior = prior_max(records, ["topic_partition"], ["record_offset"], "broker_ts", "_prior")
+    return with_prior.groupBy("topic_partition").agg(
+        F.sum("landings").alias("landings"),
+        F.count(F.lit(1)).alias("records"),
         F.min("record_offset").alias("min_offset"),
         F.max("record_offset").alias("max_offset"),
         F.min("broker_ts").alias("first_ts"),
         F.max("broker_ts").alias("last_ts"),
-    )
-    distinct = recs.select(*RECORD_KEY).distinct().groupBy("topic_partition").agg(F.count(F.lit(1)).alias("records"))
-    late = _late(recs).groupBy("topic_partition").agg(F.count(F.lit(1)).alias("late"))
-    rejects = quarantined_records(recs).groupBy("topic_partition").agg(F.count(F.lit(1)).alias("rejects"))
-    return (
-        landed.join(distinct, "topic_partition")
-        .join(late, "topic_partition", "left")
-        .join(rejects, "topic_partition", "left")
-        .select(
-            "topic_partition",
-            "landings",
-            "records",
-            "min_offset",
-            "max_offset",
-            "first_ts",
-            "last_ts",
-            F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
-            F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects"),
-        )
+        F.count_if(F.col("_prior") > F.col("broker_ts")).alias("late"),
+        F.count_if("reject").alias("rejects"),
     )
 
 

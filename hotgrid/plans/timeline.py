@@ -81,14 +81,16 @@ def hourly_flag_rate(spark: SparkSession, folder: str) -> DataFrame:
     return per_hour.withColumn("rate", F.col("flagged") / F.col("messages"))
 
 
-def hotspot_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def hotspot_rate_alerts(
+    spark: SparkSession, folder: str, min_flagged: int = ALERT_MIN_FLAGGED, min_lift: float = ALERT_MIN_LIFT
+) -> DataFrame:
     """Hours in which a cell's flagged share jumps well above the cell's own all-time share.
 
     Per (UTC hour, cell): parsable records, flagged records and their share;
     ``base_rate`` is the cell's flagged share over all time and ``lift`` the
     hour's share over it. An hour is listed when it holds at least
-    ``ALERT_MIN_FLAGGED`` flagged records and its lift is at least
-    ``ALERT_MIN_LIFT``. Busy cells do not alert merely for being busy, and
+    ``min_flagged`` flagged records and its lift is at least
+    ``min_lift``. Busy cells do not alert merely for being busy, and
     repeated landings count once.
     """
     flags = parsed_flags(inputs.records(spark, folder), inputs.matcher(spark, folder), carry=TS)
@@ -100,7 +102,7 @@ def hotspot_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     overall = hourly.groupBy("cell").agg((F.sum("flagged") / F.sum("messages")).alias("base_rate"))
     rated = hourly.join(overall, "cell").withColumn("rate", F.col("flagged") / F.col("messages"))
     lifted = rated.withColumn("lift", F.col("rate") / F.col("base_rate"))
-    return lifted.where((F.col("flagged") >= ALERT_MIN_FLAGGED) & (F.col("lift") >= ALERT_MIN_LIFT)).select(
+    return lifted.where((F.col("flagged") >= min_flagged) & (F.col("lift") >= min_lift)).select(
         "window_start", "cell", "messages", "flagged", "rate", "base_rate", "lift"
     )
 
