@@ -1,15 +1,17 @@
 """Main text of web pages from parser events and smoothed text-to-tag ratios.
 
 The standard library's parser reads the page as a stream of events. Each block
-of text between block-level tags is one line, with the number of its visible characters and of
-the tags met on the way to its end. The ratio of text to tags is high in
-articles and low in menus and link lists. The ratios are smoothed with a
-Gaussian over the neighbouring lines, so a short paragraph inside an article
-keeps the level of its surroundings, and lines above a threshold (the mean of the two cluster centres of
-all ratios) mark the content. The content region is the
-smallest element that holds nearly all of their text; its blocks are the
-result, in page order, without those in elements that by tag, role, class or id
-are menus, headers, footers, sidebars, notices, adverts, forms or comments.
+of text between block-level tags is one line, with the number of its visible
+characters and of the tags met on the way to its end. The ratio of text to tags
+is high in articles and low in menus and link lists. The ratios are smoothed
+with a Gaussian over the neighbouring lines, so a short paragraph inside an
+article keeps the level of its surroundings, and lines above a threshold (the
+mean of the two cluster centres of all ratios) mark the content. The content
+region is the smallest element that holds nearly all of their text, or the
+``article`` around it; its blocks are the result, in page order, without those
+in elements that by tag, role, class or id are menus, headers, footers,
+sidebars, notices, adverts, forms or comments. Where no ``article`` bounds the
+region, lists of links and copyright lines at its edges are left out too.
 
 Character references are decoded, white space within a block becomes one space,
 and blocks are joined by an empty line. A null or empty page, or one without
@@ -47,32 +49,42 @@ UNWANTED = frozenset(
 )
 UNWANTED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 UNWANTED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adv|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|"
+    r"(?:^|[\s_-])(?:ad|ads|adv|advert\w*|banner|breadcrumbs?|comment(?:s|list|area)?|consent|cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|notification|pagination|popup|privacy|promo\w*|related|replies|respond|share|sharing|sidebar|"
     r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Where a name like "userComments" has a new word.
+NEW_WORD = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 SPACE = re.compile(r"[\s\x00]+")
+# Blocks of nothing but links, in a row, that make a menu.
+MENU_LINKS = 3
+COPYRIGHT = ("©", "Copyright ", "(c) ")
 
 
 class PageReader(HTMLParser):
-    """Collects blocks of text as ``(text, containers around it, tags)``, leaving unwanted elements out."""
+    """Collects blocks of text as ``(text, containers around it, tags, links)``, leaving unwanted elements out.
+
+    ``links`` is the number of links in a block that has no other text, else 0.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, tuple[int, ...], int]] = []
+        self.blocks: list[tuple[str, tuple[int, ...], int, int]] = []
+        self.articles: set[int] = set()
         # Open elements as (tag, number, unwanted); an unwanted element makes all inside it unwanted.
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.text: list[str] = []
-        self.tags, self.count = 0, 0
+        self.tags, self.count, self.links, self.plain = 0, 0, 0, False
 
     def end_block(self) -> None:
         if self.text:
             text = SPACE.sub(" ", "".join(self.text)).strip()
             if text:
-                self.blocks.append((text, tuple(number for tag, number, _ in self.open if not tag or tag in CONTAINERS), self.tags))
+                around = tuple(number for tag, number, _ in self.open if not tag or tag in CONTAINERS)
+                self.blocks.append((text, around, self.tags, 0 if self.plain else self.links))
                 self.tags = 0
-            self.text = []
+            self.text, self.links, self.plain = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -87,6 +99,8 @@ class PageReader(HTMLParser):
         if tag not in VOID:
             self.count += 1
             self.open.append((tag, self.count, self.open[-1][2] or self.unwanted(tag, attrs)))
+            if tag == "article":
+                self.articles.add(self.count)
 
     def unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in UNWANTED:
@@ -97,7 +111,7 @@ class PageReader(HTMLParser):
         if tag in ("html", "body", "main", "article"):
             return False
         return any(
-            value and (name == "role" and value.lower() in UNWANTED_ROLES or name in ("class", "id") and UNWANTED_NAMES.search(value))
+            value and (name == "role" and value.lower() in UNWANTED_ROLES or name in ("class", "id") and UNWANTED_NAMES.search(NEW_WORD.sub("-", value)))
             for name, value in attrs
         )
 
@@ -120,6 +134,10 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.text.append(data)
+            if any(tag == "a" for tag, _, _ in self.open[-3:]):
+                self.links += 1
+            elif not self.plain:
+                self.plain = any(map(str.isalnum, data))
 
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -138,6 +156,16 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
+def menu_lines(links: list[int]) -> np.ndarray:
+    """Which lines are menus: links alone, at least ``MENU_LINKS`` in a row; ``links`` is 0 for lines with other text."""
+    menu, start = np.zeros(len(links), bool), 0
+    for end in range(len(links) + 1):
+        if end == len(links) or not links[end]:
+            menu[start:end] = sum(links[start:end]) >= MENU_LINKS
+            start = end + 1
+    return menu
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, blocks joined by an empty line."""
     if not html:
@@ -149,20 +177,32 @@ def main_text(html: str | None) -> str:
     blocks = reader.blocks
     if not blocks:
         return ""
-    lengths = np.array([len(text) for text, _, _ in blocks], float)
-    content = content_lines(lengths, np.array([tags for _, _, tags in blocks], float))
+    lengths = np.array([len(text) for text, *_ in blocks], float)
+    menu = menu_lines([links for *_, links in blocks])
+    content = content_lines(lengths, np.array([tags for _, _, tags, _ in blocks], float))
+    if (content & ~menu).any():
+        content &= ~menu
     held: dict[int, float] = {}
-    for (_, path, _), length, chosen in zip(blocks, lengths, content):
+    for (_, path, *_), length, chosen in zip(blocks, lengths, content):
         if chosen:
             for element in path:
                 held[element] = held.get(element, 0) + length
     # Elements are numbered as they open, so of those that hold enough the last is the smallest.
     region = max(element for element, length in held.items() if length >= REGION_SHARE * held[0])
-    inside = [path for _, path, _ in blocks if region in path]
-    if len(inside) == 1:
+    inside = [path for _, path, *_ in blocks if region in path]
+    around = inside[0][: inside[0].index(region) + 1]
+    articles = [element for element in around if element in reader.articles]
+    if articles:
+        region = articles[-1]
+    elif len(inside) == 1:
         # A container of one block is a paragraph by another name: its neighbours belong to it.
-        region = inside[0][max(0, inside[0].index(region) - 1)]
-    return "\n\n".join(text for text, path, _ in blocks if region in path)
+        region = around[-2:][0]
+    chosen = [k for k, (_, path, *_) in enumerate(blocks) if region in path]
+    if not articles:
+        edge = [menu[k] or blocks[k][0].startswith(COPYRIGHT) for k in chosen]
+        if not all(edge):
+            chosen = chosen[edge.index(False) : len(edge) - edge[::-1].index(False)]
+    return "\n\n".join(blocks[k][0] for k in chosen)
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -192,10 +192,12 @@ def near_links(prints: DataFrame, max_bits: int, bands: int = BANDS) -> DataFram
         prints.mapInArrow(place, f"shard bigint, home boolean, _node {prints.schema['_node'].dataType.simpleString()}, _fingerprint bigint"),
         "fingerprint-shards",
     )
-    crowded = (
-        placed.groupBy("shard").count().where(F.col("count") > SHARD_BLOCK)
-        .select("shard", F.ceil(F.col("count") / SHARD_BLOCK).cast("int").alias("_blocks"))
+    # One row per shard, whose number the trees fix.
+    sizes = saved(
+        placed.groupBy("shard").agg(F.count(F.lit(1)).alias("_rows")).withColumn("_blocks", F.ceil(F.col("_rows") / SHARD_BLOCK).cast("int")),
+        "shard-sizes",
     )
+    crowded = sizes.where("_blocks > 1").select("shard", "_blocks")
     cut = placed.join(crowded, "shard", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     # In a shard of several blocks a row is sought in its own block by the rows of all blocks.
     own, blocks = F.pmod(F.xxhash64("_fingerprint"), "_blocks"), F.sequence(F.lit(0), F.col("_blocks") - 1)
@@ -205,7 +207,9 @@ def near_links(prints: DataFrame, max_bits: int, bands: int = BANDS) -> DataFram
     cells = cut.select("_node", "_fingerprint", "shard", F.explode(roles).alias("_at")).select(
         "_node", "_fingerprint", F.xxhash64("shard", "_at.i", "_at.j").alias("cell"), F.col("_at.home").alias("home")
     )
-    tasks = max(1, placed.count() // TASK_ROWS, prints.sparkSession.sparkContext.defaultParallelism)
+    # A row of a shard in several blocks is sent to each of them, as target and as query.
+    sent = sizes.select(F.sum(F.when(F.col("_blocks") > 1, 2 * F.col("_rows") * F.col("_blocks")).otherwise(F.col("_rows")))).first()[0] or 0
+    tasks = max(1, sent // TASK_ROWS, prints.sparkSession.sparkContext.defaultParallelism)
     node = prints.schema["_node"].dataType.simpleString()
     return cells.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(search, f"src {node}, dst {node}")
 

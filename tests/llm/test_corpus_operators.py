@@ -195,6 +195,30 @@ def test_page_text(spark):
     assert sorted((r.page_id or 0, r.text) for r in page_text.extract(pages).collect()) == [(0, ""), (1, want)]
 
 
+ARTICLE = "<h1>A title</h1>" + "".join(f"<p>{prose(k, 40)}.</p>" for k in range(5))
+LINKS = "<ul><li><a>Home</a></li><li><a>World</a></li><li><a>Sport</a></li></ul>"
+# Texts of readers and notices are made up for the test.
+REMARK = "<p>A reader's remark that goes on for a while and says nothing new.</p>" * 4
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><section>{ARTICLE.replace('</p><p>', '</p></section><section><p>')}</section></article>",
+        f"<div class='x1'>{LINKS}</div><div class='x2'>{ARTICLE}</div><div class='x3'>&copy; The Site</div>",
+        f"{LINKS}{ARTICLE}<div>&copy; The Site</div>",
+        f"<article>{ARTICLE}</article><div id='userComments'>{REMARK}</div><ol class='commentlist'>{REMARK}</ol>",
+        f"<div id='cookieNotice'>{REMARK}</div><article>{ARTICLE}<div class='ad'>Buy</div></article><div id='rightSidebar'>{REMARK}</div>",
+    ],
+)
+def test_page_text_of_many_layouts(page):
+    assert page_text.main_text(f"<html><body>{page}</body></html>") == "\n\n".join(re.findall(r"<(?:h1|p)>(.*?)</", ARTICLE))
+
+
+def test_links_within_an_article_stay():
+    assert page_text.main_text(f"<article>{ARTICLE}{LINKS}</article>").endswith("Home\n\nWorld\n\nSport")
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["http://A.example.com/en/1?x", "https://www.example.com/en/2", "http://b.net/es/", "http://b.example.com", None, "nothing", "http://ab.orgnet/fr/"]
     urls += ["https://super-casino.example.org/en/1", "https://library.example.org/en/1"]
