@@ -11,49 +11,26 @@ from hotgrid.operators.ordering import prior_max
 from hotgrid.operators.timeline import hour_start
 from hotgrid.plans import inputs
 from hotgrid.plans.sql_statements import FLAGGED_CTE, PARSED_CTE, RECORDS_CTE
+from hotgrid.sources.storage import saved
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads carried by two or more distinct records, with how many and when first seen.
 
-    Counting runs on a 128-bit fingerprint of each payload, so the shuffles
-    carry fingerprints, keys and times, never the payload text. The text of a
-    repeated fingerprint is then fetched with a partial aggregate (one copy
-    per task, however hot the payload), and the smallest and largest text per
-    fingerprint are compared: equal means the fingerprint stands for one
-    payload. Fingerprints that collide are recounted exactly on their text.
+    Payloads are counted by their SHA-256, so the shuffles carry digests, keys
+    and times. One record of each repeated payload then gives its text; the
+    list of those records is written first, so the join knows its true size.
     """
     recs = inputs.records(spark, folder).where(F.col("payload").isNotNull())
-    fp = ["_fp1", "_fp2"]
-    printed = recs.select(
-        *RECORD_KEY, "broker_ts", "payload", F.xxhash64("payload").alias("_fp1"), F.xxhash64(F.lit("second"), "payload").alias("_fp2")
-    )
-    keyed = distinct_records(printed.select(*RECORD_KEY, "broker_ts", *fp))
-    stats = (
-        keyed.groupBy(*fp)
-        .agg(F.count(F.lit(1)).alias("records"), F.min("broker_ts").alias("first_ts"))
-        .where(F.col("records") >= 2)
-    )
-    texts = (
-        printed.select(*fp, "payload")
-        .join(stats.select(*fp), fp, "left_semi")
-        .groupBy(*fp)
-        .agg(F.min("payload").alias("_lo"), F.max("payload").alias("_hi"))
-    )
-    both = stats.join(texts, fp)
-    single = both.where(F.col("_lo") == F.col("_hi")).select(
-        F.col("_lo").cast("string").alias("payload"), "records", "first_ts"
-    )
-    colliding = both.where(F.col("_lo") != F.col("_hi")).select(*fp)
-    exact = distinct_records(
-        printed.join(colliding, fp, "left_semi").select(*RECORD_KEY, "broker_ts", F.col("payload").cast("string").alias("payload"))
-    )
-    recounted = (
-        exact.groupBy("payload")
-        .agg(F.count(F.lit(1)).alias("records"), F.min("broker_ts").alias("first_ts"))
+    keyed = distinct_records(recs.select(*RECORD_KEY, "broker_ts", F.unhex(F.sha2("payload", 256)).alias("_digest")))
+    repeated = (
+        keyed.groupBy("_digest")
+        .agg(F.count(F.lit(1)).alias("records"), F.min("broker_ts").alias("first_ts"), F.min(F.struct(*RECORD_KEY)).alias("_one"))
         .where(F.col("records") >= 2)
+        .select("_one.*", "records", "first_ts")
     )
-    return single.unionByName(recounted)
+    texts = recs.select(*RECORD_KEY, "payload").join(saved(repeated, "repeated-payloads"), RECORD_KEY)
+    return distinct_records(texts).select(F.col("payload").cast("string").alias("payload"), "records", "first_ts")
 
 
 def redelivered_offsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,10 @@ newest version, its first complete folder. Versions are streaming batch ids,
 which restart with a new checkpoint, so each root belongs to exactly one
 checkpoint.
 
-The tables kept this way are bounded by their key space (10,001 cells, or
-cells x hours), so rewriting a snapshot per micro-batch is cheap; each
-snapshot is written by as many tasks as the shuffle on the key yields.
+The tables kept this way are bounded by their key space (10,001 cells), so
+rewriting a snapshot per micro-batch is cheap; each snapshot is written by as
+many tasks as the shuffle on the key yields. Counts whose keys never stop
+growing, such as cells x hours, go into :class:`SlicedCounts`.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotgrid.sources import storage
@@ -33,6 +35,7 @@ from hotgrid.sources import storage
 SUCCESS = "_SUCCESS"
 BASE = "base"
 KEEP_SNAPSHOTS = 3
+INDEX_SCHEMA = T.StructType([T.StructField("slice", T.LongType()), T.StructField("folder", T.StringType())])
 
 
 class ServingTable:
@@ -108,3 +111,57 @@ class ServingTable:
         """Drop this writer's own older snapshots, keeping the last few."""
         while len(self._written) > KEEP_SNAPSHOTS:
             storage.remove_tree(self.spark, self._written.pop(0))
+
+
+class SlicedCounts:
+    """A ``count`` per key in slices, of which a version writes only those it adds to.
+
+    ``slice_of`` is a SQL expression over the key that names the slice as a
+    whole number, such as the day of an hour. A version's slices lie in one
+    folder; an index, itself a serving table, holds the newest folder of every
+    slice. The index is written last, so an interrupted or replayed version
+    starts from the counts before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: T.StructType, slice_of: str):
+        self.spark = spark
+        self.root = f"{root.rstrip('/')}/slices"
+        self.index = ServingTable(spark, f"{root.rstrip('/')}/index", ["slice"], INDEX_SCHEMA)
+        self.key = list(key)
+        self.schema = schema
+        self.slice_of = slice_of
+        self._made: set[str] = set()
+        self._replaced: list[list[str]] = []
+
+    def versions(self) -> list[int]:
+        return self.index.versions()
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{folder}" for folder in sorted(folders)])
+
+    def read(self) -> DataFrame:
+        """The counts after the newest complete version."""
+        return self._read([row.folder for row in self.index.read().collect()])
+
+    def add(self, counts: DataFrame, version: int) -> None:
+        """Add ``counts``, one row per key, to those of the versions before."""
+        if version in self.versions():
+            return
+        slices = [row[0] for row in counts.select(F.expr(self.slice_of)).distinct().collect()]
+        before = [row.folder for row in self.index.read_before(version).where(F.col("slice").isin(slices)).collect()]
+        both = self._read(before).unionByName(counts.select(*self.schema.names)).withColumn("_slice", F.expr(self.slice_of))
+        target = uuid.uuid4().hex[:12]
+        summed = both.repartition("_slice").groupBy("_slice", *self.key).agg(F.sum("count").alias("count"))
+        summed.write.partitionBy("_slice").parquet(f"{self.root}/{target}")
+        self.index.upsert(self.spark.createDataFrame([(k, f"{target}/_slice={k}") for k in slices], INDEX_SCHEMA), version)
+        self._made.add(target)
+        self._prune(before)
+
+    def _prune(self, replaced: list[str]) -> None:
+        """Drop this writer's own replaced slices once no kept index names them."""
+        self._replaced.append([folder for folder in replaced if folder.split("/")[0] in self._made])
+        if len(self._replaced) > KEEP_SNAPSHOTS:
+            for folder in self._replaced.pop(0):
+                storage.remove_tree(self.spark, f"{self.root}/{folder}")

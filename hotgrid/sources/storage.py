@@ -82,6 +82,17 @@ def read_written(spark: SparkSession, root: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the state root and read it back.
+
+    Cuts the lineage with a copy that outlives lost executors, and gives the
+    optimizer true sizes for the joins that follow.
+    """
+    path = new_job_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_whole(df: DataFrame) -> None:
     """Compute ``df`` in full and keep nothing.
 

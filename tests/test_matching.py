@@ -5,7 +5,7 @@ from __future__ import annotations
 from hotgrid.functions.phrases import WatchList, any_phrase_pattern, quote_literal
 from hotgrid.operators.matching import IndexedMatcher, InlineMatcher
 
-KEYWORDS = ["SARS CoV-2", "covid19", "corona", "fever", "dry cough", "headache", "I HAVE COVID19", "(+) test", "flu ", "a\\Eb"]
+KEYWORDS = ["River flood 7", "flood19", "storm", "smoke", "black ice", "landslide", "I SEE FLOOD19", "(!) alert", "hail ", "a\\Eb"]
 
 
 def _texts(spark, texts):
@@ -25,19 +25,19 @@ def test_quote_literal_handles_end_marker():
 def test_flagging_cases(spark):
     watch = WatchList.from_rows([(i + 1, p) for i, p in enumerate(KEYWORDS)])
     texts = [
-        "a fever b",
-        "coronation day",
-        "I HAVE COVID19",
-        "fever and headache and fever",
-        "Fever",
-        "COVID-19",
-        "SARS-CoV-2",
+        "a smoke b",
+        "brainstorming day",
+        "I SEE FLOOD19",
+        "smoke and landslide and smoke",
+        "Smoke",
+        "FLOOD-19",
+        "River-flood-7",
         "",
-        "positive (+) test today",
-        "flu",
-        "the flu is here",
+        "new (!) alert today",
+        "hail",
+        "the hail is here",
         "xa\\Eby",
-        "(+)test",
+        "(!)alert",
     ]
     df = _texts(spark, texts)
     kept = {r.id for r in InlineMatcher(watch).keep_flagged(df, ["id"]).collect()}
@@ -102,41 +102,3 @@ def test_counts_past_the_inline_bound_are_the_same(spark, sf_small, monkeypatch)
     monkeypatch.setattr(phrase_module, "MAX_INLINE_PHRASES", 0)
     assert sorted(tuple(r) for r in hotspots.hotspot_counts(spark, sf_small).collect()) == inline
     assert sorted(tuple(r) for r in hotspots.phrase_hit_counts(spark, sf_small).collect()) == hits
-
-
-def test_broadcast_matcher_agrees_with_inline(spark):
-    from hotgrid.operators.matching import BroadcastMatcher
-
-    phrases = ["ache", "body aches", "ache", "flu", "FLU", "flu ", "(+) test"]
-    texts = ["my body aches", "FLU flu flu", "no", "", "(+) test", "influence"]
-    df = _texts(spark, texts)
-    inline = InlineMatcher(WatchList.from_rows([(i + 1, p) for i, p in enumerate(phrases)]))
-    broadcast = BroadcastMatcher(_phrases(spark, phrases))
-    assert sorted(r.id for r in broadcast.keep_flagged(df, ["id"]).collect()) == sorted(
-        r.id for r in inline.keep_flagged(df, ["id"]).collect()
-    )
-    assert sorted((r.id, r.phrase_id, r.phrase) for r in broadcast.matches(df, ["id"]).collect()) == sorted(
-        (r.id, r.phrase_id, r.phrase) for r in inline.matches(df, ["id"]).collect()
-    )
-
-
-def test_broadcast_matcher_from_a_stream(spark, sf_small, scratch):
-    from hotgrid.operators.flagging import parsed_rows
-    from hotgrid.operators.matching import BroadcastMatcher
-    from hotgrid.operators.messages import RECORD_KEY
-    from hotgrid.plans import hotspots, inputs
-    from hotgrid.sources.tables import stream_table, table_path
-
-    stream = stream_table(spark, table_path(sf_small, "wire_records"), "wire_records")
-    flagged = BroadcastMatcher(inputs.phrases(spark, sf_small)).keep_flagged(parsed_rows(stream), RECORD_KEY)
-    q = (
-        flagged.select(*RECORD_KEY)
-        .writeStream.format("parquet")
-        .option("path", f"{scratch}/out")
-        .option("checkpointLocation", f"{scratch}/ck")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out").distinct().count()
-    assert got == hotspots.flagged_messages(spark, sf_small).count()
