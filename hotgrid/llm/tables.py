@@ -1,25 +1,12 @@
-"""Reading corpus tables and keeping intermediate results."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotgrid.sources.storage import new_job_dir
 from hotgrid.sources.tables import table_path
 
 
 def read_columns(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """The named columns of ``<folder>/<table>.parquet``; the scan reads no others."""
     return spark.read.parquet(table_path(folder, table)).select(*columns)
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under ``spark.checkpoint.dir`` and read it back.
-
-    Cuts the lineage with a copy that outlives lost executors, and gives the
-    optimizer true sizes for the joins that follow.
-    """
-    spark = df.sparkSession
-    path = new_job_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
