@@ -1,10 +1,11 @@
 """Licence detection by canonical digests of entire texts.
 
-A text is brought to a canonical form: lower case, copyright lines left out,
-equivalent spellings unified (licence and license, "version 3" and "v3"), and
-everything but letters and digits as single spaces. Its digest is then looked
-up among the digests of known licence texts with an equi-join, so only entire
-texts count, never similar ones.
+A text is brought to a canonical form: copyright statements left out, lower
+case, equivalent spellings unified (licence and license, "version 3" and "v3"),
+and everything but letters and digits as single spaces. Its digest is then
+looked up among the digests of known licence texts, with and without the
+licence's name as a heading, with an equi-join, so only entire texts count,
+never similar ones.
 
 The lookup is applied to whole documents and to each of their lines as a text
 of its own, since corpora carry licence notices as lines. Null and blank texts
@@ -66,9 +67,18 @@ KNOWN_TEXTS = (
         "THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
 )
+# Words after "copyright" in running text, where a wrapped line may begin with it.
+NO_HOLDER = (
+    r"(?:notices?|holders?|owners?|licen[cs]\w*|laws?|interests?|statements?|disclaimers?|treat(?:y|ies)|protection|permissions?|rights?|status|"
+    r"infringements?|and|or|in|on|of|to|is|are|as|may|shall|for|from|with|that|which|under)\b"
+)
+# A line that states a copyright: the word with (c), a year or a holder's name. Longer lines have other text too.
+STATEMENT = (
+    r"(?m)^[ \t]*(?:(?i:copyright)[ \t:]*(?:\((?i:c)\)|©|[<\[{]|\d{4}|(?:(?i:by|the)[ \t]+)?(?!(?i:" + NO_HOLDER + r"))\p{Lu})|"
+    r"\((?i:c)\)[ \t]*\d{4}|©|(?i:all rights reserved)\b).{0,200}$"
+)
 # (pattern, replacement) on lower-case text.
 SPELLINGS = (
-    (r"(?m)^[ \t]*(?:copyright|\(c\)|©).*$", " "),
     (r"licenc", "licens"),
     (r"\bnon[- ]?commercial\b", "nc"),
     (r"\b(?:version|ver\.?|v\.)\s*(?=\d)", "v"),
@@ -78,16 +88,20 @@ SPELLINGS = (
 
 def canonical(text: Column) -> Column:
     """The canonical form of a text; blank if it has no letters or digits."""
-    form = F.lower(F.coalesce(text, F.lit("")))
+    form = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), STATEMENT, " "))
     for pattern, replacement in SPELLINGS:
         form = F.regexp_replace(form, pattern, replacement)
     return F.trim(form)
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
-    """``(digest, license)`` of the known texts."""
+    """``(digest, license)`` of the known texts, each alone and under its usual headings."""
     rows = spark.createDataFrame(KNOWN_TEXTS, "license string, text string")
-    return rows.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").distinct()
+    forms = rows.select("license", canonical(F.col("license")).alias("name"), canonical(F.col("text")).alias("form")).where("form != ''")
+    # As in "MIT License", "The MIT License" and "The MIT License (MIT)".
+    headings = [F.format_string(h, "name", "name") for h in ("", "%s license ", "the %s license ", "%s license %s ", "the %s license %s ")]
+    headed = forms.select("license", F.explode(F.array(*[F.concat(h, "form") for h in headings])).alias("form"))
+    return headed.select(F.sha2("form", 256).alias("digest"), "license").distinct()
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
