@@ -9,12 +9,18 @@ never similar ones.
 
 The lookup is applied to whole documents and to each of their lines as a text
 of its own, since corpora carry licence notices as lines. Null and blank texts
-match nothing. The table of known texts is a small constant sent to all tasks;
+match nothing. Only the digests of the known texts are sent to all tasks;
 documents aren't shuffled by their text.
+
+The known texts are the notices and short licences below and the full texts in
+``licenses``, each named by its SPDX id; ``scan`` takes a table of others.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +73,18 @@ KNOWN_TEXTS = (
         "THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
 )
+FULL_TEXTS = Path(__file__).parent / "licenses"
+# Headings other than the SPDX id with "License".
+HEADINGS = {
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+    "BSD-2-Clause": ("BSD License", "Simplified BSD License", "The 2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD License", "New BSD License", "The 3-Clause BSD License"),
+    "Unlicense": ("The Unlicense",),
+    "Zlib": ("The zlib/libpng License",),
+}
+# Whom the BSD texts exempt from liability, and how their conditions are listed.
+BSD_HOLDERS = ("COPYRIGHT HOLDER OR CONTRIBUTORS", "COPYRIGHT HOLDERS OR CONTRIBUTORS", "COPYRIGHT OWNER OR CONTRIBUTORS")
+BSD_ITEM = re.compile(r"(?m)^\s*\d\.\s+")
 # Words after "copyright" in running text, where a wrapped line may begin with it.
 NO_HOLDER = (
     r"(?:notices?|holders?|owners?|licen[cs]\w*|laws?|interests?|statements?|disclaimers?|treat(?:y|ies)|protection|permissions?|rights?|status|"
@@ -94,19 +112,34 @@ def canonical(text: Column) -> Column:
     return F.trim(form)
 
 
-def known_digests(spark: SparkSession) -> DataFrame:
-    """``(digest, license)`` of the known texts, each alone and under its usual headings."""
-    rows = spark.createDataFrame(KNOWN_TEXTS, "license string, text string")
-    forms = rows.select("license", canonical(F.col("license")).alias("name"), canonical(F.col("text")).alias("form")).where("form != ''")
+def known_texts(spark: SparkSession) -> DataFrame:
+    """``(license, text)`` of common notices and licences, with the usual variants of their wording."""
+    rows = list(KNOWN_TEXTS)
+    for file in sorted(FULL_TEXTS.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        name = file.name.removesuffix(".txt").removesuffix(".regents")
+        texts = {text}
+        if name.startswith("BSD-"):
+            plain = " ".join(BSD_ITEM.sub("", text).split()), " ".join(text.split())
+            texts |= {t.replace(BSD_HOLDERS[0], holder).replace(BSD_HOLDERS[2], holder) for t in plain for holder in BSD_HOLDERS}
+        rows += [(name, t) for t in sorted(texts)]
+    rows += [(name, f"{heading}\n{text}") for name, text in rows for heading in HEADINGS.get(name, ())]
+    return spark.createDataFrame(rows, "license string, text string")
+
+
+def known_digests(known: DataFrame) -> DataFrame:
+    """``(digest, license)`` of the texts of ``known``, each alone and under its usual headings."""
+    forms = known.select("license", canonical(F.col("license")).alias("name"), canonical(F.col("text")).alias("form")).where("form != ''")
     # As in "MIT License", "The MIT License" and "The MIT License (MIT)".
     headings = [F.format_string(h, "name", "name") for h in ("", "%s license ", "the %s license ", "%s license %s ", "the %s license %s ")]
     headed = forms.select("license", F.explode(F.array(*[F.concat(h, "form") for h in headings])).alias("form"))
     return headed.select(F.sha2("form", 256).alias("digest"), "license").distinct()
 
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known: DataFrame | None = None) -> DataFrame:
     """One row for each document with a known text: its id, ``license`` if the whole text is one, and ``notices``, those its lines are.
 
+    ``known`` holds the texts to look for as ``(license, text)``, by default ``known_texts``.
     A document that repeats an id is merged with the other rows of that id.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -118,7 +151,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     lines = F.transform(F.split(text, r"\R"), lambda line: part(False, line))
     texts = docs.select(id_col, F.explode(F.array_distinct(F.concat(F.array(part(True, text)), lines))).alias("_text"))
     digests = texts.select(id_col, "_text.whole", F.sha2(canonical(F.col("_text.part")), 256).alias("digest"))
-    found = digests.join(F.broadcast(known_digests(docs.sparkSession)), "digest")
+    found = digests.join(F.broadcast(known_digests(known_texts(docs.sparkSession) if known is None else known)), "digest")
     return found.groupBy(id_col).agg(
         F.max(F.when(F.col("whole"), F.col("license"))).alias("license"),
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"),

@@ -288,6 +288,16 @@ def test_license_files_with_heading_and_wrapped_lines(spark):
     assert {r.doc_id: r.license for r in license_scan.scan(docs).collect()} == {0: "MIT", 1: "ISC", 2: "MIT", 3: "ISC"}
 
 
+def test_full_license_texts_and_own_table(spark):
+    names = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    texts = [(license_scan.FULL_TEXTS / f"{name}.txt").read_text() for name in names]
+    texts[1] = "BSD 3-Clause License\n\nCopyright (c) 2021, A. Person\nAll rights reserved.\n\n" + re.sub(r"(?m)^\d\. ", "* ", texts[1])
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, "Use it\nas you like."])], "doc_id int, text string")
+    assert {r.doc_id: r.license for r in license_scan.scan(docs).collect()} == dict(enumerate(names))
+    own = spark.createDataFrame([("Own", "Use it as you like.")], "license string, text string")
+    assert [(r.doc_id, r.license) for r in license_scan.scan(docs, known=own).collect()] == [(len(names), "Own")]
+
+
 def test_folds_follow_the_checksum(spark):
     from hotgrid.llm.text_samples import remainder
 
