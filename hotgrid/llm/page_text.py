@@ -11,7 +11,9 @@ region is the smallest element that holds nearly all of their text, or the
 ``article`` around it; its blocks are the result, in page order, without those
 in elements that by tag, role, class or id are menus, headers, footers,
 sidebars, notices, adverts, forms or comments. Where no ``article`` bounds the
-region, lists of links and copyright lines at its edges are left out too.
+region, titles and short sections may have elements of their own, so the text
+around it in ``main``, or else in the page, belongs to the result too; lists of
+links and copyright lines there and at the region's edges are left out.
 
 Character references are decoded, white space within a block becomes one space,
 and blocks are joined by an empty line. A null or empty page, or one without
@@ -72,6 +74,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, tuple[int, ...], int, int]] = []
         self.articles: set[int] = set()
+        self.mains: set[int] = set()
         # Open elements as (tag, number, unwanted); an unwanted element makes all inside it unwanted.
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.text: list[str] = []
@@ -82,7 +85,9 @@ class PageReader(HTMLParser):
             text = SPACE.sub(" ", "".join(self.text)).strip()
             if text:
                 around = tuple(number for tag, number, _ in self.open if not tag or tag in CONTAINERS)
-                self.blocks.append((text, around, self.tags, 0 if self.plain else self.links))
+                # A page's title is no part of a menu, even if it is a link.
+                plain = self.plain or any(tag == "h1" for tag, *_ in self.open)
+                self.blocks.append((text, around, self.tags, 0 if plain else self.links))
                 self.tags = 0
             self.text, self.links, self.plain = [], 0, False
 
@@ -101,6 +106,8 @@ class PageReader(HTMLParser):
             self.open.append((tag, self.count, self.open[-1][2] or self.unwanted(tag, attrs)))
             if tag == "article":
                 self.articles.add(self.count)
+            elif tag == "main":
+                self.mains.add(self.count)
 
     def unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in UNWANTED:
@@ -189,19 +196,17 @@ def main_text(html: str | None) -> str:
                 held[element] = held.get(element, 0) + length
     # Elements are numbered as they open, so of those that hold enough the last is the smallest.
     region = max(element for element, length in held.items() if length >= REGION_SHARE * held[0])
-    inside = [path for _, path, *_ in blocks if region in path]
-    around = inside[0][: inside[0].index(region) + 1]
+    inside = next(path for _, path, *_ in blocks if region in path)
+    around = inside[: inside.index(region) + 1]
     articles = [element for element in around if element in reader.articles]
     if articles:
-        region = articles[-1]
-    elif len(inside) == 1:
-        # A container of one block is a paragraph by another name: its neighbours belong to it.
-        region = around[-2:][0]
-    chosen = [k for k, (_, path, *_) in enumerate(blocks) if region in path]
-    if not articles:
-        edge = [menu[k] or blocks[k][0].startswith(COPYRIGHT) for k in chosen]
-        if not all(edge):
-            chosen = chosen[edge.index(False) : len(edge) - edge[::-1].index(False)]
+        chosen = [k for k, (_, path, *_) in enumerate(blocks) if articles[-1] in path]
+    else:
+        edge = [menu[k] or text.startswith(COPYRIGHT) for k, (text, *_) in enumerate(blocks)]
+        held_by_region = [k for k, (_, path, *_) in enumerate(blocks) if region in path]
+        core = [k for k in held_by_region if not edge[k]] or held_by_region
+        outer = next((element for element in around if element in reader.mains), 0)
+        chosen = [k for k, (_, path, *_) in enumerate(blocks) if outer in path and (core[0] <= k <= core[-1] or not edge[k])]
     return "\n\n".join(blocks[k][0] for k in chosen)
 
 

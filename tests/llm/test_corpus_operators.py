@@ -215,6 +215,18 @@ def test_page_text_of_many_layouts(page):
     assert page_text.main_text(f"<html><body>{page}</body></html>") == "\n\n".join(re.findall(r"<(?:h1|p)>(.*?)</", ARTICLE))
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><h1>A title</h1><div>{ARTICLE.removeprefix('<h1>A title</h1>')}</div><section><h2>End</h2><p>A short last part.</p></section></main>",
+        f"<div>{LINKS}</div><div><h1><a>A title</a></h1></div><section>{ARTICLE.removeprefix('<h1>A title</h1>')}</section><section><h2>End</h2><p>A short last part.</p></section><div>&copy; The Site</div>",
+    ],
+)
+def test_titles_and_short_sections_in_elements_of_their_own_stay(page):
+    want = [*re.findall(r"<(?:h1|p)>(.*?)</", ARTICLE), "End", "A short last part."]
+    assert page_text.main_text(f"<html><body>{page}</body></html>").split("\n\n") == want
+
+
 def test_links_within_an_article_stay():
     assert page_text.main_text(f"<article>{ARTICLE}{LINKS}</article>").endswith("Home\n\nWorld\n\nSport")
 
