@@ -1,57 +1,53 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-A token is a word or the end of a text. Every context is a restaurant whose
-customers are the tokens seen after it; each table serves one token and sends
-one customer to the parent restaurant, which all contexts share and which in
-turn rests on a uniform choice among the known tokens and one unknown. Tokens
-that are rare in one context thus borrow from all others.
-
-A context is the pair of classes of the two tokens before. Word endings are
-grouped into ``CLASSES`` classes by what follows them, learned from counts over
-all training texts, so there are ``CLASSES`` squared restaurants at any size of
-corpus while the table of words grows with it.
-
-Seatings are sampled by Gibbs sweeps: each sweep redraws, given all others, the
-tables of every word in every restaurant. Its customers enter one by one (from
-the 33rd on, in groups of a sixteenth of those seated) and open a table or join
-one with the probabilities of the process. Words are independent given the
-number of tables in each restaurant, so words are spread over the cluster and
-only these totals are exchanged between rounds. Table counts are averaged over
-the sweeps after the first, and with them the predictive probabilities.
-
-To score, the most frequent words go to every task as a table of bounded size
-(``HEAD_WORDS``); all rarer ones are joined with the model by word. Null and
-blank texts are the end token alone. Each row is scored by itself, repeated or not.
+A token is a word or the end of a text. Every sequence of two words is a
+restaurant whose customers are the tokens seen after it. Each table serves one
+token and sends one customer to the restaurant of the shorter context, the last
+word alone; its tables send theirs to the root, which rests on a uniform choice
+among the known tokens and one unknown. Tokens that are rare after two words
+thus borrow from those after the last, and these from all.
+
+Contexts grow with the corpus as words do, so every level is a table of
+``(context, word)`` rows with customers and tables, grouped and joined by Spark.
+Words and contexts are named by 64-bit hashes.
+
+Seatings are sampled by Gibbs sweeps from the longest contexts to the root. The
+customers of a row enter one by one (from the 33rd on, in groups of a sixteenth
+of those seated) and open a table or join one with the probabilities of the
+process, given the other rows' seats in the sweep before. A single customer has
+one table, so only rows with more are drawn. Each is drawn ``DRAWS`` times: the
+last draw goes on to the shorter context, the mean to the probabilities.
+
+A token is looked up after its two words first; only those not seen there are
+looked up in shorter contexts. Null and blank texts are the end token alone.
+Each row is scored by itself, repeated or not.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.llm.tables import read_columns
 from hotgrid.llm.text_samples import remainder
 from hotgrid.sources.storage import saved
 
-CLASSES = 8
-ENDINGS, FOLLOWERS = 4096, 64
 DISCOUNT, STRENGTH = 0.8, 1.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 1.0
-ROUNDS, SWEEPS = 2, 4
-HEAD_WORDS = 250_000
-# Distinct words and tokens a task holds before it passes its counts on.
-HELD_WORDS, HELD_TOKENS = 400_000, 4_000_000
+ROUNDS, DRAWS = 2, 3
+# Words whose hashes a task remembers.
+HELD_WORDS = 400_000
 
 END = b"\n"
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+PAIR = np.int64(0x1E3779B97F4A7C15)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -61,134 +57,34 @@ def tokens_of(text: str | None) -> list[bytes]:
     return words
 
 
-class WordNumbers(dict):
-    """Numbers of known words; any other word has the number -1."""
+class WordKeys(dict):
+    """64-bit hashes of words."""
 
     def __missing__(self, word: bytes) -> int:
-        return -1
-
-
-class TokenStream:
-    """Numbers the tokens of many texts and keeps the ending and follower bucket of each."""
-
-    def __init__(self):
-        self.number: dict[bytes, int] = defaultdict()
-        self.number.default_factory = self.number.__len__
-        self.number[END]
-        self.parts, self.firsts, self.size = [], [], 0
-
-    def add(self, tokens: list[bytes]) -> None:
-        self.firsts.append(self.size)
-        self.parts.append(np.fromiter(map(self.number.__getitem__, tokens), np.int64, len(tokens)))
-        self.size += len(tokens)
-
-    @property
-    def full(self) -> bool:
-        return self.size > HELD_TOKENS or len(self.number) > HELD_WORDS
-
-    def endings(self) -> np.ndarray:
-        return np.fromiter((zlib.crc32(w[-3:]) % ENDINGS for w in self.number), np.int64, len(self.number))
-
-    def tokens(self) -> np.ndarray:
-        return np.concatenate(self.parts) if self.parts else np.zeros(0, np.int64)
-
-    def contexts(self, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Context of each token; before its first token a text counts as ended twice."""
-        kind = classes[self.endings()]
-        return pair_contexts(kind[tokens], np.array(self.firsts, np.int64), kind[0])
-
-
-def pair_contexts(kinds: np.ndarray, firsts: np.ndarray, end: int) -> np.ndarray:
-    before = np.concatenate([[end], kinds[:-1]])[: len(kinds)]
-    earlier = np.concatenate([[end], before[:-1]])[: len(kinds)]
-    before[firsts], earlier[firsts] = end, end
-    return before * CLASSES + earlier
-
-
-def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[TokenStream]:
-    """The texts of a task in bounded portions."""
-    stream = TokenStream()
-    for batch in batches:
-        for text in batch.column(0):
-            stream.add(tokens_of(text.as_py()))
-            if stream.full:
-                yield stream
-                stream = TokenStream()
-    if stream.parts:
-        yield stream
-
-
-def ending_classes(texts: DataFrame) -> np.ndarray:
-    """Class of each hashed word ending, by k-means on the buckets of the tokens that follow it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ENDINGS * FOLLOWERS, np.int64)
-        for stream in streams(batches):
-            tokens = stream.tokens()
-            bucket = np.fromiter((zlib.crc32(w) % FOLLOWERS for w in stream.number), np.int64, len(stream.number))
-            ending = stream.endings()[np.concatenate([[0], tokens[:-1]])]
-            total += np.bincount(ending * FOLLOWERS + bucket[tokens], minlength=len(total))
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
-
-    # At most ENDINGS * FOLLOWERS rows, whatever the corpus.
-    rows = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(ENDINGS * FOLLOWERS)
-    counts[rows.slot] = rows.n
-    counts = counts.reshape(ENDINGS, FOLLOWERS)
-    overall = 20 * (counts.sum(0) + 1) / (counts.sum() + FOLLOWERS)
-    shares = (counts + overall) / (counts.sum(1, keepdims=True) + 20)
-    centres = shares[np.argsort(-counts.sum(1), kind="stable")[:CLASSES]]
-    for _ in range(15):
-        nearest = np.argmax(shares @ np.log(centres.T), 1)
-        sums = np.stack([counts[nearest == k].sum(0) + overall for k in range(CLASSES)])
-        centres = sums / sums.sum(1, keepdims=True)
-    return nearest
-
-
-def context_counts(texts: DataFrame, classes: np.ndarray) -> DataFrame:
-    """One row per known token: ``word``, ``total``, and aligned arrays ``contexts`` and ``counts``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stream in streams(batches):
-            tokens = stream.tokens()
-            keys, counts = np.unique(tokens * CLASSES**2 + stream.contexts(tokens, classes), return_counts=True)
-            words = pa.array(list(stream.number), pa.binary()).take(pa.array(keys // CLASSES**2))
-            table = pa.table({"word": words, "context": (keys % CLASSES**2).astype(np.int32), "n": counts})
-            yield from table.to_batches(max_chunksize=100_000)
-
-    # Tasks have summed their own counts; dealt by word alone, both groupings need no further shuffle.
-    pairs = texts.mapInArrow(count, "word binary, context int, n bigint").repartition("word")
-    return (
-        pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
-        .groupBy("word")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("context", "n")).alias("seen"))
-        .select("word", "total", F.col("seen.context").alias("contexts"), F.col("seen.n").alias("counts"))
-    )
+        if len(self) >= HELD_WORDS:
+            self.clear()
+        key = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return key
 
 
-@dataclass
-class Totals:
-    """Customers and tables of each context, tables of the root, and the number of known tokens."""
+def token_keys(text: str | None, keys: WordKeys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``pair``, ``last`` and ``word`` of each token; before its first token a text counts as ended twice."""
+    tokens = tokens_of(text)
+    word = np.fromiter(map(keys.__getitem__, [END, END, *tokens]), np.int64, len(tokens) + 2)
+    return word[:-2] * PAIR + word[1:-1], word[1:-1], word[2:]
 
-    customers: np.ndarray
-    tables: np.ndarray
-    root_tables: float
-    known: int
 
-    @property
-    def root_scale(self) -> float:
-        return ROOT_STRENGTH + self.tables.sum()
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """How often each word follows each pair of words: ``pair``, ``last``, ``word``, ``n``."""
 
-    @property
-    def unknown(self) -> float:
-        """The root's probability for a token without a table."""
-        return (ROOT_STRENGTH + ROOT_DISCOUNT * self.root_tables) / (self.known + 1) / self.root_scale
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = WordKeys()
+        for batch in batches:
+            if batch.num_rows:
+                columns = zip(*(token_keys(text.as_py(), keys) for text in batch.column(0)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["pair", "last", "word"])
 
-    @property
-    def backoff(self) -> np.ndarray:
-        """How much of each context's probability is left to the root."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
+    return texts.mapInArrow(run, "pair bigint, last bigint, word bigint").groupBy("pair", "last", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -208,141 +104,179 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.r
     return tables
 
 
-def sample_tables(word: np.ndarray, context: np.ndarray, customers: np.ndarray, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Average tables of each (word, context) and of each word at the root. ``word`` numbers the words from 0."""
-    draw, words = np.random.default_rng(seed), int(word[-1]) + 1 if len(word) else 0
-    tables, weight = np.minimum(customers, 1).astype(np.float64), STRENGTH + DISCOUNT * totals.tables[context]
-    root = np.ones(words)
-    mean, root_mean = np.zeros(len(word)), np.zeros(words)
-    base = (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables) / (totals.known + 1)
-    for sweep in range(SWEEPS):
-        others = np.bincount(word, tables, words)[word] - tables
-        parent = (np.maximum(others - ROOT_DISCOUNT * root[word], 0) + base) / totals.root_scale
-        tables = seat(customers, weight * parent, DISCOUNT, draw)
-        root = seat(np.bincount(word, tables, words).astype(np.int64), np.full(words, base), ROOT_DISCOUNT, draw)
-        if sweep:
-            mean += tables / (SWEEPS - 1)
-            root_mean += root / (SWEEPS - 1)
-    return mean, root_mean
+def with_parent(level: DataFrame, context: str, parent: DataFrame, on: list[str], n: str, tables: str) -> DataFrame:
+    """``level`` with ``own``, ``scale`` and ``rest``: a word's probability in its context is ``own / scale + rest``."""
+    totals = level.groupBy(context).agg((STRENGTH + F.sum(n)).alias("scale"), (STRENGTH + DISCOUNT * F.sum(tables)).alias("left"))
+    above = parent.select(*on, (F.col("own") / F.col("scale") + F.col("rest")).alias("_above"))
+    return (
+        level.join(totals, context)
+        .join(above, on)
+        .withColumn("own", F.col(n) - DISCOUNT * F.col(tables))
+        .withColumn("rest", F.col("left") / F.col("scale") * F.col("_above"))
+        .drop("_above")
+    )
+
+
+def root_chances(level: DataFrame, n: str, tables: str) -> tuple[DataFrame, float]:
+    """The root's ``level`` with ``own``, ``scale`` and ``rest``, and the probability of an unknown token."""
+    customers, seated, known = level.select(F.sum(n), F.sum(tables), F.count("word")).first()
+    scale = ROOT_STRENGTH + (customers or 0)
+    unknown = (ROOT_STRENGTH + ROOT_DISCOUNT * (seated or 0)) / scale / (known + 1)
+    own = F.col(n) - ROOT_DISCOUNT * F.col(tables)
+    return level.select("*", own.alias("own"), F.lit(float(scale)).alias("scale"), F.lit(float(unknown)).alias("rest")), unknown
+
+
+def customers_from(below: DataFrame, keys: list[str], before: DataFrame | None = None) -> DataFrame:
+    """The level whose customers are the tables of ``below``, with its tables of the sweep ``before``, at first one a row."""
+    sent = below.select(*keys, F.col("tables").alias("n"), F.col("mean").alias("mean_n"), F.lit(0).cast("bigint").alias("tables"))
+    if before is not None:
+        sent = sent.unionAll(before.select(*keys, F.lit(0).cast("bigint"), F.lit(0.0), "tables"))
+    level = sent.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("mean_n").alias("mean_n"), F.sum("tables").alias("tables"))
+    return level if before is not None else level.withColumn("tables", F.lit(1).cast("bigint"))
 
 
-def seated_words(counts: DataFrame, totals: Totals) -> DataFrame:
-    """``counts`` with ``tables``, aligned with its contexts, and ``root_tables``."""
+def redrawn(level: DataFrame, opening: Column, discount: float, keys: list[str], others: DataFrame | None = None) -> DataFrame:
+    """``level`` with new ``tables`` and their ``mean``; ``others`` has the rows of several customers with what ``opening`` needs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            contexts, customers = batch.column("contexts"), batch.column("counts").flatten().to_numpy()
-            word = np.repeat(np.arange(batch.num_rows), np.diff(contexts.offsets.to_numpy()))
-            tables, root = sample_tables(word, contexts.flatten().to_numpy(), customers, totals, TaskContext.get().partitionId() * 100_003 + number)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(word, minlength=batch.num_rows))]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(tables, pa.float32())), pa.array(root)],
-                [*batch.schema.names, "tables", "root_tables"],
-            )
-
-    return counts.mapInArrow(run, "word binary, total bigint, contexts array<int>, counts array<bigint>, tables array<float>, root_tables double")
-
-
-def totals_of(words: DataFrame) -> Totals:
-    """Sums over all words: one row per context, and one for the root."""
-    each = words.select(F.explode(F.arrays_zip("contexts", "counts", "tables")).alias("x")).groupBy("x.contexts")
-    customers, tables = np.zeros(CLASSES**2), np.zeros(CLASSES**2)
-    for row in each.agg(F.sum("x.counts").alias("n"), F.sum("x.tables").alias("t")).collect():
-        customers[row.contexts], tables[row.contexts] = row.n, row.t
-    root, known = words.select(F.sum("root_tables"), F.count("word")).first()
-    return Totals(customers, tables, root or 0.0, known)
-
-
-def learn(texts: DataFrame) -> tuple[np.ndarray, DataFrame, Totals]:
-    """Ending classes, seated words and totals from one column of training texts."""
-    classes = ending_classes(texts)
-    counts = saved(context_counts(texts, classes), "token-counts")
-    totals = totals_of(counts.select("*", F.expr("transform(counts, n -> float(1))").alias("tables"), F.lit(1.0).alias("root_tables")))
-    for _ in range(ROUNDS - 1):
-        totals = totals_of(seated_words(counts, totals))
-    words = saved(seated_words(counts, totals), "seated-words")
-    return classes, words, totals_of(words)
-
-
-def predictive(words: DataFrame, totals: Totals) -> DataFrame:
-    """``word``, ``total``, ``contexts``, the ``mass`` each context gives the word itself, and the root's probability."""
-    own = F.zip_with("counts", "tables", lambda n, t: n - DISCOUNT * t)
-    scale = F.array(*[F.lit(float(STRENGTH + n)) for n in totals.customers])
-    arrived = F.aggregate("tables", F.lit(0.0), lambda a, t: a + t)
-    root = (arrived - ROOT_DISCOUNT * F.col("root_tables")) / float(totals.root_scale) + float(totals.unknown)
-    mass = F.zip_with(own, "contexts", lambda m, u: (m / F.get(scale, u)).cast("float"))
-    return words.select("word", "total", "contexts", mass.alias("mass"), root.alias("root"))
-
-
-def score_texts(docs: DataFrame, classes: np.ndarray, words: DataFrame, totals: Totals, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        draw = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            n, weight = batch.column("n").to_numpy(), batch.column("opening").to_numpy()
+            draws = [seat(n, weight, discount, draw) for _ in range(DRAWS)]
+            drawn = [pa.array(draws[-1].astype(np.int64)), pa.array(np.mean(draws, 0))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *drawn], [*batch.schema.names[:-1], "tables", "mean"])
+
+    several = (level if others is None else others).where("n > 1").select(*keys, "n", "mean_n", opening.cast("double").alias("opening"))
+    schema = ", ".join(f"{key} bigint" for key in keys) + ", n bigint, mean_n double, tables bigint, mean double"
+    single = level.where("n = 1").select(*keys, "n", "mean_n", F.lit(1).cast("bigint").alias("tables"), F.lit(1.0).alias("mean"))
+    return single.unionAll(several.mapInArrow(run, schema))
+
+
+def opening_weight(level: DataFrame, context: str, parent: DataFrame, on: list[str]) -> tuple[DataFrame, Column]:
+    """Rows of several customers with the weight of a new table, the parent's probability without the row's own customers there."""
+    seated = level.groupBy(context).agg(F.sum("tables").alias("_seated"))
+    rows = level.where("n > 1").join(seated, context).join(parent.select(*on, "own", "scale", "rest"), on)
+    others = F.greatest(F.col("own") - F.col("tables"), F.lit(0.0)) + F.col("rest") * F.col("scale")
+    return rows, (STRENGTH + DISCOUNT * F.col("_seated")) * others / (F.col("scale") - F.col("tables"))
+
+
+@dataclass
+class Model:
+    """Probabilities ``chance`` of words after two words, after one and alone, and what contexts leave to shorter ones.
+
+    ``pairs`` has ``pair, word, chance, total``, ``lasts`` has ``last, word, chance``, ``words`` has ``word, chance, total``,
+    ``pair_rest`` and ``last_rest`` have ``left`` for each context.
+    """
+
+    pairs: DataFrame
+    lasts: DataFrame
+    words: DataFrame
+    pair_rest: DataFrame
+    last_rest: DataFrame
+    unknown: float
+    train_tokens: int
+    known: int
+
+
+def learn(texts: DataFrame) -> Model:
+    """The model of one column of training texts."""
+    one = F.lit(1).cast("bigint")
+    after_two = saved(gram_counts(texts).select("*", F.col("n").cast("double").alias("mean_n"), one.alias("tables"), F.lit(1.0).alias("mean")), "pair-counts")
+    totals = saved(after_two.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+    after_one = saved(customers_from(after_two, ["last", "word"]).withColumn("mean", F.lit(1.0)), "last-counts")
+    alone = saved(customers_from(after_one, ["word"]).withColumn("mean", F.lit(1.0)), "root-counts")
+    for _ in range(ROUNDS):
+        root, unknown = root_chances(alone, "n", "tables")
+        rows, opening = opening_weight(after_two, "pair", with_parent(after_one, "last", root, ["word"], "n", "tables"), ["last", "word"])
+        after_two = saved(redrawn(after_two, opening, DISCOUNT, ["pair", "last", "word"], rows), "pair-tables")
+        level = saved(customers_from(after_two, ["last", "word"], after_one), "last-customers")
+        rows, opening = opening_weight(level, "last", root, ["word"])
+        after_one = saved(redrawn(level, opening, DISCOUNT, ["last", "word"], rows), "last-tables")
+        level = saved(customers_from(after_one, ["word"], alone), "root-customers")
+        alone = saved(redrawn(level, F.lit(unknown * root_scale(root)), ROOT_DISCOUNT, ["word"]), "root-tables")
+    # Means of separate draws: no row may have more tables than customers.
+    after_two, after_one, alone = (x.withColumn("mean", F.least("mean", "mean_n")) for x in (after_two, after_one, alone))
+    root, unknown = root_chances(alone, "mean_n", "mean")
+    chance, left = (F.col("own") / F.col("scale") + F.col("rest")).alias("chance"), (F.col("left") / F.col("scale")).alias("left")
+    lasts = saved(with_parent(after_one, "last", root, ["word"], "mean_n", "mean"), "last-chances")
+    pairs = saved(with_parent(after_two, "pair", lasts, ["last", "word"], "mean_n", "mean").join(totals, "word"), "pair-chances")
+    words = saved(root.join(totals, "word").select("word", chance, "total"), "word-chances")
+    tokens, known = totals.select(F.sum("total"), F.count("word")).first()
+    return Model(
+        pairs.select("pair", "word", chance, "total"),
+        lasts.select("last", "word", chance),
+        words,
+        pairs.select("pair", left).distinct(),
+        lasts.select("last", left).distinct(),
+        unknown,
+        tokens or 0,
+        known,
+    )
+
+
+def root_scale(root: DataFrame) -> float:
+    """Customers of the root and its strength."""
+    row = root.select("scale").first()
+    return row.scale if row else ROOT_STRENGTH
+
+
+def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``base_score`` is the add-one unigram model's log10 probability of the text, ``score`` this model's.
     """
-    model = saved(predictive(words, totals), "token-probabilities")
-    train_tokens = int(totals.customers.sum())
-    norm = float(np.log10(train_tokens + totals.known + 1))
-    head = model.orderBy(F.desc("total"), "word").limit(HEAD_WORDS).toArrow()
-    table = np.outer(head["root"].to_numpy().astype(np.float32), totals.backoff.astype(np.float32))
-    row = np.repeat(np.arange(len(head)), [len(x) for x in head["contexts"]])
-    table[row, np.array(head["contexts"].combine_chunks().flatten())] += np.array(head["mass"].combine_chunks().flatten())
-    np.log10(table, out=table)
-    number = WordNumbers((word, k) for k, word in enumerate(head["word"].to_pylist()))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (number, table, np.log10(head["total"].to_numpy() + 1) - norm)
-    )
     id_type = docs.schema[id_col].dataType.simpleString()
-    known_kinds = classes[np.fromiter((zlib.crc32(w[-3:]) % ENDINGS for w in number), np.int64, len(number))]
-    kinds_shared = docs.sparkSession.sparkContext.broadcast((classes, known_kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (number, scores, base), (classes, known_kinds) = shared.value, kinds_shared.value
-        position, end, first = number.__getitem__, classes[zlib.crc32(END) % ENDINGS], np.zeros(1, np.int64)
-        row = TaskContext.get().partitionId() << 40
+        keys, row = WordKeys(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            heads, rare = [], ([], [], [])
-            for text in batch.column(1):
-                tokens = tokens_of(text.as_py())
-                at = np.fromiter(map(position, tokens), np.int64, len(tokens))
-                unseen = np.flatnonzero(at < 0)
-                kinds = known_kinds[at] if len(known_kinds) else np.zeros(len(at), np.int64)
-                others = [tokens[k] for k in unseen.tolist()]
-                kinds[unseen] = classes[np.fromiter((zlib.crc32(w[-3:]) % ENDINGS for w in others), np.int64, len(others))]
-                contexts = pair_contexts(kinds, first, end)
-                seen = at >= 0
-                heads.append((row, len(tokens), int(seen.sum()), base[at[seen]].sum(), scores[at[seen], contexts[seen]].sum(dtype=np.float64)))
-                rare[0].append(np.full(len(others), row))
-                rare[1].extend(others)
-                rare[2].append(contexts[unseen])
+            for k in range(batch.num_rows):
+                columns = token_keys(batch.column(1)[k].as_py(), keys)
+                n = len(columns[0])
+                ids = batch.column(0).take(pa.array(np.full(n, k)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, row)), ids, *map(pa.array, columns)], ["row", "id", "pair", "last", "word"])
                 row += 1
-            rows, tokens, known, bases, sums = (np.array(x) for x in zip(*heads)) if heads else (np.zeros(0, int),) * 5
-            # The row of a text has a key that is no word, so the join deals these rows out evenly.
-            keys = pa.array([b"\n%d" % r for r in rows.tolist()], pa.binary())
-            names = ["row", "id", "word", "context", "n_tokens", "n_known", "base", "score"]
-            scored = [pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(bases, pa.float64()), pa.array(sums, pa.float64())]
-            no_context = pa.nulls(len(rows), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), batch.column(0), keys, no_context, *scored], names)
-            n = len(rare[1])
-            if n:
-                keyed = [pa.array(np.concatenate(rare[0])), pa.nulls(n, batch.column(0).type), pa.array(rare[1], pa.binary())]
-                nothing = [pa.nulls(n, column.type) for column in scored]
-                yield pa.RecordBatch.from_arrays([*keyed, pa.array(np.concatenate(rare[2]).astype(np.int32)), *nothing], names)
-
-    schema = f"row bigint, id {id_type}, word binary, context int, n_tokens bigint, n_known bigint, base double, score double"
-    parts = docs.select(id_col, text_col).mapInArrow(run, schema).join(model, "word", "left")
-    left_to_root = F.get(F.array(*[F.lit(float(b)) for b in totals.backoff]), F.col("context"))
-    own = F.coalesce(F.expr("get(mass, int(array_position(contexts, context)) - 1)"), F.lit(0.0))
-    chance = own + left_to_root * F.coalesce("root", F.lit(float(totals.unknown)))
-    rare = F.col("context").isNotNull()
+
+    norm = float(np.log10(model.train_tokens + model.known + 1))
+    base = F.log10(F.coalesce("total", F.lit(0)) + 1) - norm
+    tokens = docs.select(id_col, text_col).mapInArrow(run, f"row bigint, id {id_type}, pair bigint, last bigint, word bigint")
+    missed = F.when(F.col("chance").isNull(), F.struct("pair", "last", "word"))
+    # One row per document, with the tokens never seen after their two words.
+    first = saved(
+        tokens.join(model.pairs, ["pair", "word"], "left")
+        .groupBy("row")
+        .agg(
+            F.max("id").alias("id"),
+            F.count(F.lit(1)).alias("n_tokens"),
+            F.count("total").alias("n_known"),
+            F.sum(F.when(F.col("chance").isNotNull(), base)).alias("base"),
+            F.sum(F.log10("chance")).alias("score"),
+            F.collect_list(missed).alias("missed"),
+        ),
+        "first-scores",
+    )
+    rest = (
+        first.select("row", F.explode("missed").alias("x"))
+        .select("row", "x.*")
+        .join(model.pair_rest.withColumnRenamed("left", "pair_left"), "pair", "left")
+        .join(model.lasts.withColumnRenamed("chance", "last_chance"), ["last", "word"], "left")
+        .join(model.last_rest.withColumnRenamed("left", "last_left"), "last", "left")
+        .join(model.words, "word", "left")
+    )
+    shorter = F.coalesce("last_chance", F.coalesce("last_left", F.lit(1.0)) * F.coalesce("chance", F.lit(model.unknown)))
+    rest = rest.select(
+        "row", F.lit(None).alias("id"), F.lit(0).alias("n_tokens"), F.col("total").isNotNull().cast("bigint").alias("n_known"),
+        base.alias("base"), F.log10(F.coalesce("pair_left", F.lit(1.0)) * shorter).alias("score"),
+    )
     return (
-        parts.groupBy("row")
+        first.drop("missed").unionByName(rest).groupBy("row")
         .agg(
             F.max("id").alias(id_col),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.when(rare, F.col("total").isNotNull().cast("bigint")).otherwise(F.col("n_known"))).alias("n_known"),
-            F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-            F.sum(F.when(rare, F.log10(F.coalesce("total", F.lit(0)) + 1) - norm).otherwise(F.col("base"))).alias("base_score"),
-            F.sum(F.when(rare, F.log10(chance)).otherwise(F.col("score"))).alias("score"),
+            F.sum("n_known").alias("n_known"),
+            F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+            F.sum("base").alias("base_score"),
+            F.sum("score").alias("score"),
         )
         .drop("row")
     )
@@ -351,6 +285,5 @@ def score_texts(docs: DataFrame, classes: np.ndarray, words: DataFrame, totals:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Score all ``documents`` with a model learned from six sevenths of them."""
     docs = read_columns(spark, folder, "documents", "doc_id", "text")
-    classes, words, totals = learn(docs.where(remainder("doc_id", 7) != 2).select("text"))
-    scored = score_texts(docs, classes, words, totals)
+    scored = score_texts(docs, learn(docs.where(remainder("doc_id", 7) != 2).select("text")))
     return scored.select("doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

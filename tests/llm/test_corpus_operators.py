@@ -160,28 +160,45 @@ def test_quality_on_held_out_texts(docs):
     assert quality.keep_good(docs, network, threshold=0).columns == docs.columns
 
 
-def test_language_model_is_a_distribution_and_scores_exactly(spark, docs, monkeypatch):
+def test_language_model_is_a_distribution_and_scores_exactly(spark, docs):
     train = spark.createDataFrame([(prose(k % 40, 50),) for k in range(80)] + [(None,)], "text string")
-    classes, words, totals = language_model.learn(train)
-    chances = language_model.predictive(words, totals).collect()
-    for context in range(language_model.CLASSES**2):
-        seen = sum(m for r in chances for u, m in zip(r.contexts, r.mass) if u == context)
-        total = seen + totals.backoff[context] * (sum(r.root for r in chances) + totals.unknown)
-        assert abs(total - 1) < 1e-4
+    model = language_model.learn(train)
+    alone = {r.word: r.chance for r in model.words.collect()}
+    lasts, pairs = ({(r[0], r[1]): r.chance for r in table.collect()} for table in (model.lasts, model.pairs))
+    last_rest, pair_rest = (dict(map(tuple, table.collect())) for table in (model.last_rest, model.pair_rest))
+
+    def after_one(last, word):
+        return lasts.get((last, word)) or last_rest.get(last, 1) * alone.get(word, model.unknown)
+
+    def after_two(pair, last, word):
+        return pairs.get((pair, word)) or pair_rest.get(pair, 1) * after_one(last, word)
+
+    keys = language_model.WordKeys()
+    assert abs(sum(alone.values()) + model.unknown - 1) < 1e-6
+    contexts = {(p, q) for r in train.collect() for p, q, _ in zip(*(c.tolist() for c in language_model.token_keys(r.text, keys)))}
+    assert len(contexts) == len(pair_rest) > 1000
+    for pair, last in sorted(contexts)[::20]:
+        assert abs(sum(after_one(last, w) for w in [*alone, None]) - 1) < 1e-6
+        assert abs(sum(after_two(pair, last, w) for w in [*alone, None]) - 1) < 1e-6
     counts = Counter(w for r in train.collect() for w in language_model.tokens_of(r.text))
     n, v = sum(counts.values()), len(counts)
-    both = []
-    for head in (3, 250_000):
-        # The split between frequent and rare words must not change a score.
-        monkeypatch.setattr(language_model, "HEAD_WORDS", head)
-        scored = sorted(language_model.score_texts(docs, classes, words, totals).collect(), key=lambda r: (r.doc_id is None, r.doc_id))
-        both.append([r.score for r in scored])
-    assert np.allclose(*both, rtol=1e-5)
-    for row in scored[: len(TEXTS)]:
-        if row.doc_id is not None and row.doc_id < 7:
+    scored = language_model.score_texts(docs, model).collect()
+    assert len(scored) == len(TEXTS) + 2
+    for row in scored:
+        if row.doc_id is not None:
             tokens = language_model.tokens_of(TEXTS[row.doc_id])
-            assert row.n_tokens == len(tokens) and row.train_tokens == n
-            assert abs(row.base_score - sum(np.log10((counts[w] + 1) / (n + v + 1)) for w in tokens)) < 1e-6
+            assert row.n_tokens == len(tokens) and row.train_tokens == n and row.n_known == sum(w in counts for w in tokens)
+            assert np.isclose(row.base_score, sum(np.log10((counts[w] + 1) / (n + v + 1)) for w in tokens))
+            grams = zip(*(c.tolist() for c in language_model.token_keys(TEXTS[row.doc_id], keys)))
+            assert np.isclose(row.score, sum(np.log10(after_two(*gram)) for gram in grams))
+
+
+def test_language_model_remembers_which_words_came_before(spark):
+    # The first words end alike, so only the words themselves tell what follows.
+    train = spark.createDataFrame([("the baking bread",), ("the taking leave",)] * 20, "text string")
+    docs = spark.createDataFrame([(0, "the baking bread"), (1, "the baking leave"), (2, "baking bread"), (3, "baking leave")], "doc_id int, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, language_model.learn(train)).collect()}
+    assert score[0] > score[1] + 1 and score[2] > score[3] + 0.5
 
 
 def test_page_text(spark):
