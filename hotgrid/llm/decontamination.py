@@ -151,8 +151,11 @@ def contaminated(overlap: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that aren't contaminated by ``benchmark``, all columns kept."""
-    found = contaminated(benchmark_overlap(docs, benchmark, id_col, text_col))
-    return docs.join(found.where("contaminated").select(id_col).distinct(), id_col, "left_anti")
+    # By id and text, so that a row isn't dropped for another that shares its id.
+    row = F.xxhash64(docs[id_col], docs[text_col])
+    found = contaminated(benchmark_overlap(docs.select(row.alias("_row"), docs[text_col].alias("_text")), benchmark, "_row", "_text"))
+    dropped = found.where("contaminated").select("_row").distinct()
+    return docs.join(dropped, row == dropped["_row"], "left_anti")
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.tables import read_columns
+from hotgrid.llm.tables import read_columns, without_copies
 from hotgrid.sources.storage import saved
 
 # Bytes in the first digit, the factor by which digits grow, and their bound.
@@ -97,9 +97,8 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without later copies, all columns kept."""
-    groups = duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(~F.col("_id").eqNullSafe(F.col("_keep"))).select(F.col("_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    groups = duplicate_groups(docs, id_col, text_col).select("_id", "_row", F.col("_id").eqNullSafe(F.col("_keep")).alias("_stays"))
+    return without_copies(docs, groups, id_col, F.xxhash64(docs[id_col], normalized_bytes(docs[text_col])))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

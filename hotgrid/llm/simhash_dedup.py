@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.tables import read_columns
+from hotgrid.llm.tables import read_columns, without_copies
 from hotgrid.operators.components import connected_groups
 from hotgrid.sources.storage import saved
 
@@ -235,9 +235,12 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each component, the one with the smallest id, all columns kept."""
-    found = near_duplicates(docs, words, max_bits, id_col, text_col)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    row = F.xxhash64(docs[id_col], docs[text_col])
+    # Rows that share an id are nodes of their own; those without an id come last.
+    key = F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), row.alias("row"))
+    found = near_duplicates(docs.select(key.alias("_key"), docs[text_col].alias("_text")), words, max_bits, "_key", "_text")
+    decided = found.select(F.col("_key.id").alias("_id"), F.col("_key.row").alias("_row"), (F.col("_key") == F.col("component_id")).alias("_stays"))
+    return without_copies(docs, decided, id_col, row)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,18 @@ def test_exact_duplicates_equal_grouping_whole_texts(docs, no_docs):
     assert exact_dedup.drop_duplicates(docs.dropna(subset="doc_id").distinct()).columns == docs.columns
 
 
+def test_copies_are_dropped_by_row_not_by_id(spark):
+    near = prose(1, 400)
+    rows = [(1, near), (2, near), (2, prose(5, 300)), (3, prose(6, 300)), (3, prose(6, 300)), (4, prose(7, 300)), (4, prose(8, 300)), (None, near), (None, prose(9, 300))]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, _row string")
+    want = Counter((i, t, "x") for i, t in {r: 0 for r in rows if r not in ((2, near), (None, near))})
+    assert Counter(map(tuple, exact_dedup.drop_duplicates(docs).collect())) == want
+    assert Counter(map(tuple, simhash_dedup.drop_near_duplicates(docs, 4, 4).collect())) == want
+    benchmark = spark.createDataFrame([(1, prose(7, 300))], "item_id bigint, text string")
+    kept = Counter(map(tuple, decontamination.drop_contaminated(docs, benchmark).collect()))
+    assert kept == Counter((i, t, "x") for i, t in rows if t != prose(7, 300))
+
+
 def components(prints: dict[int, int], max_bits: int) -> dict[int, int]:
     label = {i: i for i in prints}
     while True:
