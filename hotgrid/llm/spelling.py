@@ -15,29 +15,25 @@ by the same rule within the part that is not yet fixed. That ends, because words
 that agree in all but one place are bounded by the alphabet.
 
 Counting reads whole texts and adds up words within each task before the
-shuffle. A null text has no words; rows that repeat a document count again; a
-null id counts as an empty one where ids matter. An empty table gives no rows.
+shuffle. A null text has no words; rows that repeat a document count again. An
+empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.llm.tables import read_columns
 from hotgrid.sources.storage import saved
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 LOWER = {upper: upper + 32 for upper in range(65, 91)}
-# One in so many different words of a document loses a character.
-SLIP_EVERY = 199
 MIN_LENGTH = 6
 MIN_COUNT = 5
 # How many times more frequent the usual form of a word must be.
@@ -55,17 +51,8 @@ def lower_ascii(word: str) -> str:
     return word.lower() if word.isascii() else word.translate(LOWER)
 
 
-def with_slips(doc_id: int | None, word: str) -> str:
-    """``word``, or for one in ``SLIP_EVERY`` pairs of document and word what is left without one character."""
-    draw = zlib.crc32(f"{'' if doc_id is None else doc_id}:{word}".encode())
-    if draw % SLIP_EVERY:
-        return word
-    at = draw % len(word)
-    return word[:at] + word[at + 1 :]
-
-
-def count_words(docs: DataFrame, change: Callable[[int | None, str], str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(word, n)``: how often each word occurs after ``change(id, word)``, over all texts."""
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(word, n)``: how often each word occurs in all texts, in lower case as far as A to Z go."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[str] = Counter()
@@ -76,18 +63,14 @@ def count_words(docs: DataFrame, change: Callable[[int | None, str], str], id_co
             return out
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found: Counter[str] = Counter()
+            for text in batch.column(0):
                 for word, n in Counter(WORD.findall(text.as_py() or "")).items():
-                    found[lower_ascii(word)] += n
-                for word, n in found.items():
-                    held[change(doc_id, word)] += n
+                    held[lower_ascii(word)] += n
                 if len(held) > HELD_WORDS:
                     yield flush()
         yield flush()
 
-    counts = docs.select(id_col, text_col).mapInArrow(run, "word string, n bigint")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def near_in_list(words: list[str], agreed: int) -> Iterator[tuple[int, int]]:
@@ -231,7 +214,7 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def vocabulary_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Variants among the words of ``documents`` with six letters and five occurrences or more, slips included."""
-    counts = count_words(read_columns(spark, folder, "documents", "doc_id", "text"), with_slips)
-    return spelling_variants(saved(counts.where((F.length("word") >= MIN_LENGTH) & (F.col("n") >= MIN_COUNT)), "vocabulary"))
+def text_variants(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Variants among the words of all texts that have ``MIN_LENGTH`` letters and ``MIN_COUNT`` occurrences or more."""
+    counts = count_words(docs, text_col).where((F.length("word") >= MIN_LENGTH) & (F.col("n") >= MIN_COUNT))
+    return spelling_variants(saved(counts, "vocabulary"))
