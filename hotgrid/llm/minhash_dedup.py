@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.llm.tables import read_columns
@@ -42,7 +42,7 @@ MANTISSA_BITS = 10
 MARGIN = 0.18
 # Sketches of a list and shingles of a cluster that are compared in one go; larger ones are cut.
 LIST_BLOCK = 2048
-CLUSTER_BLOCK = 1_000_000
+CLUSTER_BLOCK = 250_000
 HELD_WORDS = 500_000
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -122,7 +122,7 @@ def sketches(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFra
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``(_set, _shingles)`` of the sets in ``wanted (_set, _id)``, read again from a document that has them."""
+    """``(_node, _shingles)`` of the sets in ``wanted (_node, _set, _id)``, read again from a document that has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -133,21 +133,21 @@ def full_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_
 
     named = wanted.select(F.col("_id").alias("_wanted")).distinct()
     texts = docs.join(named, docs[id_col].eqNullSafe(named["_wanted"]), "left_semi").select(text_col)
-    found = texts.mapInArrow(run, "_set binary, _shingles array<bigint>")
-    return found.join(wanted.select("_set"), "_set", "left_semi").dropDuplicates(["_set"])
+    found = texts.mapInArrow(run, "_set binary, _shingles array<bigint>").join(wanted.select("_node", "_set"), "_set")
+    return found.select("_node", "_shingles").dropDuplicates(["_node"])
 
 
 def band_lists(sets: DataFrame) -> DataFrame:
-    """``(_list, _set)``: the lists that hold two sets or more."""
+    """``(_list, _node)``: the lists that hold two sets or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bands = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(-1, BANDS)
             with_place = stirred(bands) + np.arange(1, BANDS + 1, dtype=np.uint64) * STIR
             rows = np.repeat(np.arange(len(bands)), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(with_place.ravel().view(np.int64)), batch.column(0).take(pa.array(rows))], ["_list", "_set"])
+            yield pa.RecordBatch.from_arrays([pa.array(with_place.ravel().view(np.int64)), batch.column(0).take(pa.array(rows))], ["_list", "_node"])
 
-    rows = sets.select("_set", "_sketch").mapInArrow(run, "_list bigint, _set binary")
+    rows = sets.select("_node", "_sketch").mapInArrow(run, "_list bigint, _node bigint")
     shared = rows.groupBy("_list").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_list")
     return rows.join(shared.hint("merge"), "_list", "left_semi")
 
@@ -169,21 +169,26 @@ def spanning_pairs(
             joined[np.isin(joined, parts)] = joined[seeker]
 
 
-def sought(rows: DataFrame, group: str, weight: Column, block: int, compare: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
+def sought(
+    rows: DataFrame, group: str, block: int, details: DataFrame, compare: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
+) -> DataFrame:
     """``(src, dst)``: pairs that connect the parts of each ``group`` wherever rows that seek find a similar one.
 
-    ``rows`` has ``_set, _part, _seeks`` and what ``compare`` needs. Groups heavier than ``block`` are cut into cells:
-    each row is sought in its own column, and seekers go through all columns of their row.
+    ``rows`` has ``_node, _part, _seeks, _weight``; ``details`` has by ``_node`` what ``compare`` needs and is only sent
+    where it is compared. Groups heavier than ``block`` are cut into cells: each row is sought in its own column, and
+    seekers go through all columns of their row.
     """
-    sizes = rows.groupBy(group).agg(F.sum(weight).alias("_all"), F.sum(F.when(F.col("_seeks"), weight).otherwise(0)).alias("_seeking"))
+    seeking = F.sum(F.when(F.col("_seeks"), F.col("_weight")).otherwise(0))
+    sizes = rows.groupBy(group).agg(F.sum("_weight").alias("_all"), seeking.alias("_seeking"))
     sizes = saved(sizes.select(group, F.ceil(F.col("_seeking") / block).alias("_i"), F.ceil(F.col("_all") / block).alias("_j"), "_all", "_seeking"), "group-sizes")
     total = sizes.select(F.sum(F.col("_all") * F.col("_i") + F.col("_seeking") * F.col("_j"))).first()[0] or 0
     placed = rows.join(sizes.where("_j > 1").select(group, "_i", "_j"), group, "left").withColumns({"_i": F.coalesce("_i", F.lit(1)), "_j": F.coalesce("_j", F.lit(1))})
-    own, first = F.xxhash64("_set"), F.lit(0).cast("bigint")
+    own, first = F.xxhash64("_node"), F.lit(0).cast("bigint")
     found = F.transform(F.sequence(first, F.col("_i") - 1), lambda i: F.struct(i.alias("i"), F.pmod(own, "_j").alias("j"), F.lit(False).alias("seeks")))
-    seeking = F.transform(F.sequence(first, F.col("_j") - 1), lambda j: F.struct(F.pmod(own, "_i").alias("i"), j.alias("j"), F.lit(True).alias("seeks")))
-    at = F.explode(F.when(F.col("_seeks"), F.concat(found, seeking)).otherwise(found)).alias("_at")
-    cells = placed.select("*", at).withColumns({"_cell": F.xxhash64(group, "_at.i", "_at.j"), "_seeks": F.col("_at.seeks")}).drop(group, "_i", "_j", "_at")
+    seeks = F.transform(F.sequence(first, F.col("_j") - 1), lambda j: F.struct(F.pmod(own, "_i").alias("i"), j.alias("j"), F.lit(True).alias("seeks")))
+    at = F.explode(F.when(F.col("_seeks"), F.concat(found, seeks)).otherwise(found)).alias("_at")
+    cells = placed.select("_node", "_part", group, at).select("_node", "_part", F.xxhash64(group, "_at.i", "_at.j").alias("_cell"), "_at.seeks")
+    cells = cells.join(details, "_node")
 
     def search(table: pa.Table) -> pa.Table:
         cell = table["_cell"].to_numpy()
@@ -192,14 +197,14 @@ def sought(rows: DataFrame, group: str, weight: Column, block: int, compare: Cal
         src, dst = [], []
         for rows in np.split(order, bounds):
             one = table.take(pa.array(rows))
-            sets = one["_set"].to_pylist()
-            for a, b in spanning_pairs(one["_seeks"].to_numpy(), one["_part"].to_numpy(), compare(one)):
-                src.append(sets[a])
-                dst.append(sets[b])
-        return pa.table({"src": pa.array(src, pa.binary()), "dst": pa.array(dst, pa.binary())})
+            nodes = one["_node"].to_numpy()
+            for a, b in spanning_pairs(one["seeks"].to_numpy(), one["_part"].to_numpy(), compare(one)):
+                src.append(nodes[a])
+                dst.append(nodes[b])
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
     tasks = max(int(total) // (4 * block), 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    return cells.groupBy(F.pmod("_cell", F.lit(tasks)).alias("_task")).applyInArrow(search, "src binary, dst binary")
+    return cells.groupBy(F.pmod("_cell", F.lit(tasks)).alias("_task")).applyInArrow(search, "src bigint, dst bigint")
 
 
 def by_estimate(limit: float) -> Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]:
@@ -237,9 +242,9 @@ def by_shingles(percent: int) -> Callable[[pa.Table], Callable[[int, np.ndarray]
 
 
 def groups_of(links: DataFrame) -> DataFrame:
-    """``(_set, _group)`` for the sets that ``links (src, dst)`` connect."""
+    """``(_node, _group)`` for the sets that ``links (src, dst)`` connect."""
     both = links.unionAll(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return connected_groups(both.select(F.col("src").alias("node")), both).toDF("_set", "_group")
+    return connected_groups(both.select(F.col("src").alias("node")), both).toDF("_node", "_group")
 
 
 def outside_largest(rows: DataFrame, group: str) -> DataFrame:
@@ -256,34 +261,34 @@ def component_ids(docs: DataFrame, words: int, percent: int, id_col: str = "doc_
     """
     rows = saved(sketches(docs, words, id_col, text_col), "sketches")
     sets = rows.where(F.col("_set").isNotNull()).groupBy("_set").agg(F.min("_id").alias("_id"), F.first("_size").alias("_size"), F.first("_sketch").alias("_sketch"))
-    sets = saved(sets, "shingle-sets")
+    sets = saved(sets.withColumn("_node", F.monotonically_increasing_id()), "shingle-sets")
+    sizes = sets.select("_node", F.col("_size").alias("_weight"))
     lists = saved(band_lists(sets), "band-lists")
 
-    def with_shingles(wanted: DataFrame) -> DataFrame:
-        return saved(full_sets(docs, sets.join(wanted, "_set").select("_set", "_id"), words, id_col, text_col), "full-sets")
+    def met(rows: DataFrame, group: str) -> DataFrame:
+        """Links between the full sets of each group."""
+        wanted = sets.select("_node", "_set", "_id").join(rows.select("_node").distinct(), "_node")
+        full = saved(full_sets(docs, wanted, words, id_col, text_col), "full-sets")
+        return sought(rows.join(sizes, "_node"), group, CLUSTER_BLOCK, full, by_shingles(percent))
 
     # Each set with the first of a list it shares.
-    first = lists.groupBy("_list").agg(F.min("_set").alias("src"))
-    tried = saved(lists.join(first, "_list").where("_set != src").groupBy("_set").agg(F.mode("src").alias("src")), "first-pairs")
-    shingles = with_shingles(tried.select(F.explode(F.array("_set", "src")).alias("_set")).distinct())
-    pairs = tried.join(shingles, "_set").join(shingles.toDF("src", "_other"), "src")
-    shared = F.size(F.array_intersect("_shingles", "_other"))
-    alike = 100 * shared >= percent * (F.size("_shingles") + F.size("_other") - shared)
-    links = saved(pairs.where(alike).select("src", F.col("_set").alias("dst")), "set-links")
+    first = lists.groupBy("_list").agg(F.min("_node").alias("_first"))
+    tried = saved(lists.join(first, "_list").where("_node != _first").groupBy("_node").agg(F.mode("_first").alias("_first")), "first-pairs")
+    firsts = tried.select(F.col("_first").alias("_node"), "_first", F.lit(True).alias("_seeks")).distinct()
+    stars = tried.withColumn("_seeks", F.lit(False)).unionByName(firsts).withColumn("_part", F.col("_node"))
+    links = saved(met(stars, "_first"), "set-links")
     parts = saved(groups_of(links), "set-parts")
 
     # Estimates across parts give clusters, in which the full sets meet.
-    part = F.xxhash64(F.coalesce("_group", "_set")).alias("_part")
-    listed = lists.join(parts, "_set", "left").select("_list", "_set", part)
-    likely = outside_largest(listed, "_list").join(sets.drop("_id"), "_set")
-    likely = saved(sought(likely, "_list", F.lit(1), LIST_BLOCK, by_estimate(percent / 100)), "likely-links")
+    part = F.coalesce("_group", "_node").alias("_part")
+    listed = lists.join(parts, "_node", "left").select("_list", "_node", part)
+    likely = saved(outside_largest(listed, "_list").withColumn("_weight", F.lit(1)), "mixed-lists")
+    likely = saved(sought(likely, "_list", LIST_BLOCK, sets.select("_node", "_size", "_sketch"), by_estimate(percent / 100)).distinct(), "likely-links")
     clusters = groups_of(links.unionByName(likely)).withColumnRenamed("_group", "_cluster")
-    clustered = clusters.join(parts, "_set", "left").select(F.xxhash64("_cluster").alias("_cluster"), "_set", part)
-    mixed = saved(outside_largest(clustered, "_cluster").join(sets.select("_set", "_size"), "_set"), "clusters")
-    met = mixed.join(with_shingles(mixed.select("_set")), "_set")
-    links = saved(links.unionByName(sought(met, "_cluster", F.col("_size"), CLUSTER_BLOCK, by_shingles(percent))), "set-links")
-    groups = groups_of(links)
-    named = sets.select("_set", "_id").join(groups, "_set", "left").withColumn("_group", F.coalesce("_group", "_set"))
+    mixed = saved(outside_largest(clusters.join(parts, "_node", "left").select("_cluster", "_node", part), "_cluster"), "clusters")
+    groups = groups_of(links.unionByName(saved(met(mixed, "_cluster"), "set-links")))
+
+    named = sets.select("_set", "_node", "_id").join(groups, "_node", "left").withColumn("_group", F.coalesce("_group", "_node"))
     smallest = saved(named.groupBy("_group").agg(F.min("_id").alias("component_id")), "component-names")
     labels = named.join(smallest, "_group").select("_set", "component_id")
     found = rows.join(labels, "_set", "left").withColumn("component_id", F.when(F.col("_set").isNull(), F.col("_id")).otherwise(F.col("component_id")))
