@@ -8,12 +8,15 @@ production the same functions in :mod:`hotgrid.streaming.jobs` run with the
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hotgrid.operators.cells import markers
 from hotgrid.operators.legacy import valid_counts
 from hotgrid.plans import inputs
 from hotgrid.plans.serving import RESUMED_COUNTS_BATCH_SQL
+from hotgrid.sources.keyed_store import KeyedStore
 from hotgrid.sources.storage import new_job_dir, read_written
 from hotgrid.sources.tables import read_table, stream_table, table_path
 from hotgrid.streaming import jobs
@@ -41,15 +44,19 @@ def resumed_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def live_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Map markers kept up to date by a live counter that took over the stored counts.
+def live_map(spark: SparkSession, folder: str, store: KeyedStore | None = None) -> DataFrame:
+    """Map markers kept up to date in ``store`` by a live counter that took over the stored counts.
 
-    The counter runs on its 10-second trigger until every landed record is
-    counted, is then told to stop, and the markers are read from its serving table.
+    The store is created if absent, with the stored counts; one that has rows
+    is continued. The counter runs on its 10-second trigger until every landed
+    record is counted, is then told to stop, and the markers are read from the
+    store. Without ``store`` a new table in the session's catalog is used.
     """
-    base, paths = valid_counts(read_table(spark, folder, "stored_counts")), _paths(spark, "map")
-    query, table = jobs.start_hotspot_counter(
-        spark, _stream(spark, folder), inputs.matcher(spark, folder), paths, trigger=LIVE, base=base, preview_rows=0
+    paths = _paths(spark, "map")
+    store = store or KeyedStore(spark, f"hotspots.live_{uuid.uuid4().hex[:12]}", location=f"{paths.root}/store")
+    base = valid_counts(read_table(spark, folder, "stored_counts"))
+    query, _ = jobs.start_hotspot_counter(
+        spark, _stream(spark, folder), inputs.matcher(spark, folder), paths, trigger=LIVE, base=base, preview_rows=0, store=store
     )
 
     def all_counted() -> bool:
@@ -57,7 +64,7 @@ def live_map(spark: SparkSession, folder: str) -> DataFrame:
         return True
 
     run_until(query, all_counted)
-    return markers(table.read())
+    return markers(store.read())
 
 
 def console_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,12 +98,13 @@ class ServingTable:
         """Replace the rows of the changed keys (absolute values) as snapshot ``version``."""
         if version in self.versions():
             return
-        previous = self.read_before(version)
-        columns = [f.name for f in self.schema.fields]
-        fresh = changes.select(*columns)
-        merged = previous.join(fresh.select(*self.key), self.key, "left_anti").unionByName(fresh)
+        fresh = changes.select(*self.schema.names)
+        self.replace(self.read_before(version).join(fresh.select(*self.key), self.key, "left_anti").unionByName(fresh), version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Write ``rows`` as the whole table, snapshot ``version``."""
         target = self._fresh(f"v={version:020d}")
-        merged.repartition(*self.key).write.parquet(target)
+        rows.select(*self.schema.names).repartition(*self.key).write.parquet(target)
         self._written.append(target)
         self._prune()
 

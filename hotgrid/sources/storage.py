@@ -37,6 +37,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isFile()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -91,12 +96,3 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = new_job_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def read_whole(df: DataFrame) -> None:
-    """Compute ``df`` in full and keep nothing.
-
-    A replayed micro-batch whose result is stored already must still be read
-    to its end, or Spark finds its streaming state uncommitted and stops the query.
-    """
-    df.write.format("noop").mode("overwrite").save()

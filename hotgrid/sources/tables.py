@@ -7,13 +7,15 @@ pruning and filter pushdown apply as usual.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotgrid.operators.ordering import number_in_order
+from hotgrid.sources.storage import is_file
+
+# The default size of a split: what one task reads of a file.
+SPLIT_BYTES = 128 << 20
 
 # The message topic as landed: one row per record read, at least once.
 WIRE_SCHEMA = T.StructType(
@@ -78,18 +80,16 @@ def _spread_out(df: DataFrame, cores: int) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives as a single split over the cluster's cores.
+    """Spread a scan smaller than one split over the cluster's cores.
 
     Parsing and matching run before the first shuffle, in the scan's tasks.
-    A small table stored as one row group is read by one task, so it is
-    round-robin repartitioned over the default parallelism first; a large
-    table already arrives in many splits and is returned unchanged, with no
-    extra shuffle.
+    A small table may be one row group, which one task reads however many
+    splits the scan has, so it is round-robin repartitioned over the default
+    parallelism first; a large table arrives in many splits and is returned
+    unchanged, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() == 1:
-        return _spread_out(df, cores)
-    return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return _spread_out(df, df.sparkSession.sparkContext.defaultParallelism) if size < SPLIT_BYTES else df
 
 
 def stream_table(
@@ -105,8 +105,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, base = os.path.split(os.path.abspath(path))
+    if is_file(spark, path):
+        folder, _, base = path.rpartition("/")
         stream = reader.option("pathGlobFilter", base).parquet(folder)
         if "payload" in stream.columns:
             return _spread_out(stream, spark.sparkContext.defaultParallelism)

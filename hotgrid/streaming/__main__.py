@@ -15,11 +15,12 @@ import argparse
 from pyspark.sql import SparkSession
 
 from hotgrid.operators.matching import matcher_for
+from hotgrid.sources.keyed_store import KeyedStore
 from hotgrid.sources.storage import exists
 from hotgrid.sources.tables import PHRASE_SCHEMA, stream_table
 from hotgrid.sources.topic import read_kafka_stream
 from hotgrid.streaming import jobs
-from hotgrid.streaming.runner import LIVE_INTERVAL, KeyedStore, Trigger, run_until
+from hotgrid.streaming.runner import LIVE_INTERVAL, Trigger, run_until
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -31,14 +32,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", help="Kafka topic")
     parser.add_argument("--landed", help="folder of landed Parquet files, instead of a Kafka topic")
     parser.add_argument("--every", default=LIVE_INTERVAL, help=f"interval between micro-batches (default {LIVE_INTERVAL})")
-    parser.add_argument("--store-format", help="Spark format of a keyed store that gets every changed count")
-    parser.add_argument("--store-option", action="append", default=[], metavar="NAME=VALUE", help="option of that format; may repeat")
+    parser.add_argument("--store", help="table ([catalog.]namespace.table) that gets every changed count; created if absent")
+    parser.add_argument("--store-provider", default="parquet", help="provider of that table (default parquet)")
+    parser.add_argument("--store-replaces-by-key", action="store_true", help="the provider replaces rows by key when they are appended")
     args = parser.parse_args(argv)
     if not args.landed and not (args.servers and args.topic):
         parser.error("name --servers and --topic, or --landed")
     spark = SparkSession.builder.appName("hotgrid live counter").getOrCreate()
     records = stream_table(spark, args.landed, "wire_records") if args.landed else read_kafka_stream(spark, args.servers, args.topic, "earliest")
-    store = KeyedStore(args.store_format, dict(x.split("=", 1) for x in args.store_option)) if args.store_format else None
+    store = KeyedStore(spark, args.store, args.store_provider, args.store_replaces_by_key) if args.store else None
     query, _ = jobs.start_hotspot_counter(
         spark, records, matcher_for(spark.read.schema(PHRASE_SCHEMA).parquet(args.phrases)), jobs.JobPaths(args.state.rstrip("/")),
         trigger=Trigger(args.every), deduplicate=bool(args.landed), store=store,

@@ -39,10 +39,10 @@ def test_markers_use_no_single_partition_window(spark, sf_small):
 def test_live_counter_stream_runs_no_python(spark, sf_small):
     from hotgrid.functions.phrases import WatchList
     from hotgrid.sources.tables import stream_table, table_path
-    from hotgrid.streaming.jobs import counted_stream
+    from hotgrid.streaming.jobs import flagged_keys
 
     stream = stream_table(spark, table_path(sf_small, "wire_records"), "wire_records")
-    judged = counted_stream(stream, InlineMatcher(WatchList.from_rows([(1, "fever")])))
+    judged = flagged_keys(stream, InlineMatcher(WatchList.from_rows([(1, "fever")])))
     assert judged.isStreaming
     plan = judged._jdf.queryExecution().analyzed().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
