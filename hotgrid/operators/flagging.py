@@ -62,32 +62,30 @@ def parsed_flags(
 
 
 def judged_records(
-    records: DataFrame, matcher: Matcher, grid: GridSpec = DEFAULT_GRID, deduplicate: bool = True
+    records: DataFrame, matcher: Matcher, grid: GridSpec = DEFAULT_GRID, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """The records a counter acts on, each once: unparsable ones with their reason, flagged ones with their cell.
 
-    Columns: key, ``reason`` (null for a flagged record), ``payload`` (the
-    decoded text of an unparsable record) and ``cell`` (of a flagged record).
-    Valid records without a watch-list phrase are dropped before the
-    deduplication, so a streaming run keeps only these keys in its state.
-    ``deduplicate=False`` skips it for a source that delivers each record
-    once (a Kafka topic read with checkpointed offsets). Works on batch and
-    streaming DataFrames.
+    Columns: key, ``carry`` columns, ``reason`` (null for a flagged record),
+    ``payload`` (the decoded text of an unparsable record) and ``cell`` (of a
+    flagged record). Valid records without a watch-list phrase are dropped
+    before repeats are removed.
     """
-    decoded = records.select(*RECORD_KEY, F.col("payload").cast("string").alias("value"))
+    decoded = records.select(*RECORD_KEY, *carry, F.col("payload").cast("string").alias("value"))
     if not isinstance(matcher, InlineMatcher):
         judged = classify_messages(decoded)
-        bad = judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", F.col("value").alias("payload"), F.lit(None).cast("int").alias("cell"))
-        good = judged.where(F.col("reason").isNull()).select(*RECORD_KEY, "reason", F.lit(None).cast("string").alias("payload"), "x", "y", "text")
-        flagged = grid.with_cell(matcher.keep_flagged(good, RECORD_KEY)).select(*RECORD_KEY, "reason", "payload", "cell")
+        bad = judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, *carry, "reason", F.col("value").alias("payload"), F.lit(None).cast("int").alias("cell"))
+        good = judged.where(F.col("reason").isNull()).select(*RECORD_KEY, *carry, "reason", F.lit(None).cast("string").alias("payload"), "x", "y", "text")
+        flagged = grid.with_cell(matcher.keep_flagged(good, RECORD_KEY)).select(*RECORD_KEY, *carry, "reason", "payload", "cell")
         # A record with several phrases may come more than once, so repeats always go.
         return bad.unionByName(flagged).dropDuplicates(RECORD_KEY)
     judged = classify_messages(decoded).withColumn("_flagged", F.col("reason").isNull() & matcher.flag_column("text"))
     kept = grid.with_cell(judged.where(F.col("reason").isNotNull() | F.col("_flagged")))
     judged = kept.select(
         *RECORD_KEY,
+        *carry,
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("payload"),
         F.when(F.col("_flagged"), F.col("cell")).alias("cell"),
     )
-    return judged.dropDuplicates(RECORD_KEY) if deduplicate else judged
+    return judged.dropDuplicates(RECORD_KEY)

@@ -19,7 +19,7 @@ from hotgrid.plans.serving import RESUMED_COUNTS_BATCH_SQL
 from hotgrid.sources.keyed_store import KeyedStore
 from hotgrid.sources.storage import new_job_dir, read_written
 from hotgrid.sources.tables import read_table, stream_table, table_path
-from hotgrid.streaming import jobs
+from hotgrid.streaming import fading, jobs
 from hotgrid.streaming.runner import LIVE, run_until
 
 
@@ -67,6 +67,16 @@ def live_map(spark: SparkSession, folder: str, store: KeyedStore | None = None)
     return markers(store.read())
 
 
+def fading_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Map markers on which a flagged message loses half its weight every six hours, after streaming the whole topic."""
+    return fading.run_fading_map(spark, _stream(spark, folder), inputs.matcher(spark, folder), _paths(spark, "fading"))
+
+
+def hotspot_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's bursts of flagged messages, none more than half an hour after the one before."""
+    return fading.run_bursts(spark, _stream(spark, folder), inputs.matcher(spark, folder), _paths(spark, "bursts"))
+
+
 def console_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The up-to-ten updated (cell, count) rows the counter prints per micro-batch, with the batch id."""
     paths = _paths(spark, "preview")

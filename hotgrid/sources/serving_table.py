@@ -25,8 +25,9 @@ growing, such as cells x hours, go into :class:`SlicedCounts`.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,7 +116,9 @@ class ServingTable:
 
 
 class SlicedCounts:
-    """A ``count`` per key in slices, of which a version writes only those it adds to.
+    """Values per key in slices, of which a version writes only those it adds to.
+
+    ``combine`` tells how two values of a column become one; a ``count`` is summed.
 
     ``slice_of`` is a SQL expression over the key that names the slice as a
     whole number, such as the day of an hour. A version's slices lie in one
@@ -124,9 +127,10 @@ class SlicedCounts:
     starts from the counts before it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: T.StructType, slice_of: str):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: T.StructType, slice_of: str, combine: dict[str, Callable[[str], Column]] | None = None):
         self.spark = spark
         self.root = f"{root.rstrip('/')}/slices"
+        self.combine = combine or {"count": F.sum}
         self.index = ServingTable(spark, f"{root.rstrip('/')}/index", ["slice"], INDEX_SCHEMA)
         self.key = list(key)
         self.schema = schema
@@ -154,7 +158,7 @@ class SlicedCounts:
         before = [row.folder for row in self.index.read_before(version).where(F.col("slice").isin(slices)).collect()]
         both = self._read(before).unionByName(counts.select(*self.schema.names)).withColumn("_slice", F.expr(self.slice_of))
         target = uuid.uuid4().hex[:12]
-        summed = both.repartition("_slice").groupBy("_slice", *self.key).agg(F.sum("count").alias("count"))
+        summed = both.repartition("_slice").groupBy("_slice", *self.key).agg(*[f(c).alias(c) for c, f in self.combine.items()])
         summed.write.partitionBy("_slice").parquet(f"{self.root}/{target}")
         self.index.upsert(self.spark.createDataFrame([(k, f"{target}/_slice={k}") for k in slices], INDEX_SCHEMA), version)
         self._made.add(target)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from hotgrid.functions.phrases import WatchList, any_phrase_pattern, quote_literal
-from hotgrid.operators.matching import IndexedMatcher, InlineMatcher
+from hotgrid.operators.matching import AutomatonMatcher, IndexedMatcher, InlineMatcher
 
 KEYWORDS = ["River flood 7", "flood19", "storm", "smoke", "black ice", "landslide", "I SEE FLOOD19", "(!) alert", "hail ", "a\\Eb"]
 
@@ -102,3 +102,18 @@ def test_counts_past_the_inline_bound_are_the_same(spark, sf_small, monkeypatch)
     monkeypatch.setattr(phrase_module, "MAX_INLINE_PHRASES", 0)
     assert sorted(tuple(r) for r in hotspots.hotspot_counts(spark, sf_small).collect()) == inline
     assert sorted(tuple(r) for r in hotspots.phrase_hit_counts(spark, sf_small).collect()) == hits
+
+
+def test_automaton_equals_inline_matching(spark):
+    """Among 100,000 phrases, with repeats, an empty one and overlapping ones."""
+    texts = [(1, "influenza and flu"), (2, "nothing"), (3, None), (4, ""), (5, "phrase 99999!"), (6, "the flu é (+) test"), (7, "Flu")]
+    df = spark.createDataFrame(texts, "id int, text string")
+    few = ["flu", "flu", "influ", "é", "(+) test", "phrase 9"]
+    for listed in (few, [*few, ""], []):
+        inline = InlineMatcher(WatchList.from_rows([(i, p) for i, p in enumerate(listed)]))
+        built = AutomatonMatcher(_phrases(spark, listed) if listed else spark.createDataFrame([], "phrase_id bigint, phrase string"))
+        assert sorted(r.id for r in built.keep_flagged(df, ["id"]).collect()) == sorted(r.id for r in inline.keep_flagged(df, ["id"]).collect())
+        assert sorted((r.id, r.phrase) for r in built.matches(df, ["id"]).collect()) == sorted((r.id, r.phrase) for r in inline.matches(df, ["id"]).collect())
+    many = AutomatonMatcher(_phrases(spark, few + [f"phrase {k}" for k in range(100_000)]))
+    found = sorted((r.id, r.phrase) for r in many.matches(df, ["id"]).collect() if r.phrase.startswith("phrase"))
+    assert found == [(5, "phrase 9"), (5, "phrase 9"), *[(5, "phrase " + "9" * k) for k in range(2, 6)]]

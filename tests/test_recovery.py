@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from hotgrid.operators.matching import IndexedMatcher
+from hotgrid.operators.matching import AutomatonMatcher, IndexedMatcher
 from hotgrid.plans import hotspots, inputs, live, publishing, timeline
 from hotgrid.sources.storage import read_written, write_once
 from hotgrid.streaming import jobs
@@ -57,10 +57,13 @@ def test_interrupted_write_is_not_read(spark, scratch):
         (live.message_changelog, lambda s, f: timeline.running_counts(s, f)),
     ],
 )
-def test_streams_match_lists_past_the_inline_bound(spark, sf_small, monkeypatch, stream, batch):
+@pytest.mark.parametrize("automaton", [True, False])
+def test_streams_match_lists_past_the_inline_bound(spark, sf_small, monkeypatch, stream, batch, automaton):
     expected = batch(spark, sf_small)
+    if not automaton:
+        monkeypatch.setattr("hotgrid.operators.matching.MAX_AUTOMATON_BYTES", 0)
     monkeypatch.setattr("hotgrid.functions.phrases.MAX_INLINE_PHRASES", 0)
-    assert isinstance(inputs.matcher(spark, sf_small), IndexedMatcher)
+    assert isinstance(inputs.matcher(spark, sf_small), AutomatonMatcher if automaton else IndexedMatcher)
     found = stream(spark, sf_small)
     if "count" in found.columns and "record_offset" in found.columns:
         keys = ["topic_partition", "record_offset", "cell"]
