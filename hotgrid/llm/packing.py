@@ -5,13 +5,14 @@ document ended by the end token. The stream is cut into windows of at most
 ``capacity`` tokens. Cuts fall after documents or sentences; where neither
 comes within half a window, a cut between any two tokens is allowed. Among all
 such cuts the ones with the least total cost are chosen: one for each token of
-padding, plus a penalty for cutting a document. With positions b and the best
-cost c(i) of ending a window at cut i, the next is
+padding, plus a penalty for cutting a document. A window whose length is a power
+of two needs no padding. With positions b and the best cost c(i) of ending a
+window at cut i, the next is
 
     c(j) = penalty(j) + capacity - b(j) + min(c(i) + b(i)),  b(j) - b(i) <= capacity
 
-whose minimum slides along the stream in a monotone queue, so the time is linear
-in the number of cuts. A task holds one block of its partition at a time: the
+whose minimum slides along the stream in a monotone queue, or penalty(j) + c(i)
+where b(j) - b(i) is a power of two. So the time is linear in the number of cuts. A task holds one block of its partition at a time: the
 windows of a block are final but for the last, whose tokens open the next block.
 
 A null or empty text is a document of the end token alone. Repeated rows and ids are
@@ -22,7 +23,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections import deque
+import re
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hotgrid.llm.tables import read_columns
 
@@ -39,6 +42,8 @@ END_TOKEN = 1
 CUT_PENALTY = 4
 # Tokens that a task holds before it packs them.
 BLOCK_TOKENS = 1 << 20
+# White space that the faster encoder still splits.
+LONGEST_BLANK = 1000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # How byte-level BPE vocabularies split a text before merging.
@@ -48,11 +53,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class Encoder:
     """A byte-level BPE vocabulary file in the format of the ``tokenizers`` library.
 
-    The merges run in ``tiktoken``, which gives the same ids several times faster.
+    The merges run in ``tiktoken``, which gives the same ids several times faster. Texts with special tokens, which it
+    reads differently, or with runs of white space too long for it are left to ``tokenizers``.
     """
 
     def __init__(self, vocabulary: str):
-        model = json.loads(vocabulary)["model"]
+        parts = json.loads(vocabulary)
+        model = parts["model"]
+        special = [re.escape(token["content"]) for token in parts["added_tokens"]]
+        self._unusual = re.compile("|".join([*special, rf"\s{{{LONGEST_BLANK}}}"]))
+        self._tokenizer = Tokenizer.from_str(vocabulary)
         # Vocabulary files write each byte as a printable character: itself, or one from 256 on.
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         byte_of = {chr(b): b for b in plain}
@@ -64,6 +74,8 @@ class Encoder:
             self.ends_sentence[rank] = token.strip()[-1:] in (b".", b"!", b"?") or b"\n" in token
 
     def encode(self, text: str | None) -> np.ndarray:
+        if text and self._unusual.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         return self._encoding.encode_to_numpy(text or "", disallowed_special=())
 
 
@@ -71,12 +83,20 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, capacity: int) -> lis
     """Indices of the cheapest cuts, the last place included; gaps between places are at most ``capacity``."""
     at, penalty = places.tolist(), penalties.tolist()
     best, before = [0.0] * len(at), [0] * len(at)
+    unpadded = defaultdict(list)
+    for length in (1 << k for k in range(capacity.bit_length())):
+        start = np.minimum(np.searchsorted(places, places - length), len(places) - 1)
+        for j in np.flatnonzero(places[start] == places - length).tolist():
+            unpadded[j].append(int(start[j]))
     queue = deque([(at[0], 0)])  # rising keys c(i) + b(i), with their cuts
     for j in range(1, len(at)):
         while at[queue[0][1]] < at[j] - capacity:
             queue.popleft()
         key, before[j] = queue[0]
         best[j] = penalty[j] + capacity - at[j] + key
+        for i in unpadded.get(j, ()):
+            if penalty[j] + best[i] < best[j]:
+                best[j], before[j] = penalty[j] + best[i], i
         key = best[j] + at[j]
         while queue and queue[-1][0] >= key:
             queue.pop()

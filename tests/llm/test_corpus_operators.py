@@ -138,16 +138,29 @@ def test_packing_keeps_every_token_once(docs, no_docs):
     assert packing.pack(no_docs, vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n " * 300_000 + "b", "a <|endoftext|> b", " " * 999 + "x", "x" * 100_000])
+def test_encoder_agrees_on_unusual_texts(text):
+    from tokenizers import Tokenizer
+
+    vocabulary = packing.read_vocabulary()
+    want = Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    assert packing.Encoder(vocabulary).encode(text).tolist() == want
+
+
 def test_cuts_are_the_cheapest():
     draw = random.Random(3)
+
+    def padding(length):
+        return 0 if length & (length - 1) == 0 else 12 - length
+
     for _ in range(50):
         places = np.cumsum([0, *(draw.randint(1, 6) for _ in range(9))])
         penalties = np.array([draw.choice([0, 3]) for _ in places])
         best = [0.0] + [np.inf] * 9
         for j in range(1, 10):
-            best[j] = min(best[i] + 12 - places[j] + places[i] + penalties[j] for i in range(j) if places[j] - places[i] <= 12)
+            best[j] = min(best[i] + padding(places[j] - places[i]) + penalties[j] for i in range(j) if places[j] - places[i] <= 12)
         cuts = packing.choose_cuts(places, penalties, 12)
-        assert sum(12 - places[b] + places[a] + penalties[b] for a, b in zip([0, *cuts], cuts)) == best[-1]
+        assert sum(padding(places[b] - places[a]) + penalties[b] for a, b in zip([0, *cuts], cuts)) == best[-1]
 
 
 def test_toxicity_on_held_out_texts(docs):
