@@ -96,20 +96,48 @@ STATEMENT = (
     r"\((?i:c)\)[ \t]*\d{4}|©|(?i:all rights reserved)\b).{0,200}$"
 )
 # (pattern, replacement) on lower-case text.
+PATTERNS = (
+    (r"(?<=\p{L}{3})is(?=(?:e[sd]?|ing|ations?)\b)", "iz"),
+    (r"\bv(?:er(?:sion)?)?\.?(?=\s*\d)", "v "),
+    (r"[^\p{L}\p{N}\n]+", " "),
+)
+# Spellings that count as the same, as (found, put in its place), applied in this order after the patterns.
 SPELLINGS = (
-    (r"licenc", "licens"),
-    (r"\bnon[- ]?commercial\b", "nc"),
-    (r"\b(?:version|ver\.?|v\.)\s*(?=\d)", "v"),
-    (r"[^\p{L}\p{N}]+", " "),
+    ("licenc", "licens"),
+    ("sub licens", "sublicens"),
+    ("non commercial", "noncommercial"),
+    ("noncommercial", "nc"),
+    ("copyright owner", "copyright holder"),
+    ("per cent", "percent"),
+    ("dgement", "dgment"),
+    ("ll", "l"),
+    ("avour", "avor"),
+    ("labour", "labor"),
+    ("centre", "center"),
+    ("logue", "log"),
+    ("programme", "program"),
+    ("analyse", "analyze"),
+    ("artefact", "artifact"),
+    ("offence", "offense"),
+    ("practize", "practice"),
+    ("whilst", "while"),
 )
 
 
-def canonical(text: Column) -> Column:
-    """The canonical form of a text; blank if it has no letters or digits."""
-    form = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), STATEMENT, " "))
-    for pattern, replacement in SPELLINGS:
+def canonical_lines(text: Column) -> Column:
+    """The canonical forms of a text's lines, without those that have no letters or digits."""
+    form = F.translate(F.coalesce(text, F.lit("")), "\r\x0b\x0c\x85\u2028\u2029", "\n" * 6)
+    form = F.lower(F.regexp_replace(form, STATEMENT, " "))
+    for pattern, replacement in PATTERNS:
         form = F.regexp_replace(form, pattern, replacement)
-    return F.trim(form)
+    for found, replacement in SPELLINGS:
+        form = F.replace(form, F.lit(found), F.lit(replacement))
+    return F.filter(F.transform(F.split(form, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+
+
+def canonical(text: Column) -> Column:
+    """The canonical form of a text; empty if it has no letters or digits."""
+    return F.array_join(canonical_lines(text), " ")
 
 
 def known_texts(spark: SparkSession) -> DataFrame:
@@ -136,23 +164,27 @@ def known_digests(known: DataFrame) -> DataFrame:
     return headed.select(F.sha2("form", 256).alias("digest"), "license").distinct()
 
 
+def row_hash(text_col: str) -> Column:
+    """Tells rows that share an id apart; those that also share their text have the same licences."""
+    return F.xxhash64(text_col).alias("row_hash")
+
+
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known: DataFrame | None = None) -> DataFrame:
-    """One row for each document with a known text: its id, ``license`` if the whole text is one, and ``notices``, those its lines are.
+    """One row for each text with a known one: its id, ``row_hash``, ``license`` if the whole text is one, and ``notices``, those its lines are.
 
-    ``known`` holds the texts to look for as ``(license, text)``, by default ``known_texts``.
-    A document that repeats an id is merged with the other rows of that id.
+    ``known`` holds the texts to look for as ``(license, text)``, by default ``known_texts``. Rows that share an id
+    are told apart by ``row_hash``, and a null id is an id like any other; rows equal in id and text give one row.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    lines = docs.select(id_col, row_hash(text_col), canonical_lines(F.col(text_col)).alias("_lines"))
 
-    def part(whole: bool, value: Column) -> Column:
-        return F.struct(F.lit(whole).alias("whole"), value.alias("part"))
+    def part(whole: bool, form: Column) -> Column:
+        return F.struct(F.lit(whole).alias("whole"), F.sha2(form, 256).alias("digest"))
 
-    # A line is looked up on its own where the document has several.
-    lines = F.transform(F.split(text, r"\R"), lambda line: part(False, line))
-    texts = docs.select(id_col, F.explode(F.array_distinct(F.concat(F.array(part(True, text)), lines))).alias("_text"))
-    digests = texts.select(id_col, "_text.whole", F.sha2(canonical(F.col("_text.part")), 256).alias("digest"))
+    # A line is looked up on its own and as part of the whole text.
+    parts = F.concat(F.array(part(True, F.array_join("_lines", " "))), F.transform(F.array_distinct("_lines"), lambda line: part(False, line)))
+    digests = lines.select(id_col, "row_hash", F.explode(parts).alias("_part")).select(id_col, "row_hash", "_part.*")
     found = digests.join(F.broadcast(known_digests(known_texts(docs.sparkSession) if known is None else known)), "digest")
-    return found.groupBy(id_col).agg(
+    return found.groupBy(id_col, "row_hash").agg(
         F.max(F.when(F.col("whole"), F.col("license"))).alias("license"),
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"),
     )
@@ -161,4 +193,6 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence of every document that is one, or has lines that name one; ``license`` and ``notices`` are null elsewhere."""
     docs = read_columns(spark, folder, "documents", "doc_id", "text")
-    return docs.select("doc_id").join(scan(docs), "doc_id", "left")
+    rows, found = docs.select("doc_id", row_hash("text")), scan(docs)
+    same = rows["doc_id"].eqNullSafe(found["doc_id"]) & (rows["row_hash"] == found["row_hash"])
+    return rows.join(found, same, "left").select(rows["doc_id"], "license", "notices")

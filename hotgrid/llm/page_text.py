@@ -56,6 +56,9 @@ UNWANTED_NAMES = re.compile(
     r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+WHOLE_PAGE = frozenset(("html", "body", "main"))
+# Elements whose class or id tells what their text is about.
+NAMED_FOR_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # Where a name like "userComments" has a new word.
 NEW_WORD = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 SPACE = re.compile(r"[\s\x00]+")
@@ -75,8 +78,11 @@ class PageReader(HTMLParser):
         self.blocks: list[tuple[str, tuple[int, ...], int, int]] = []
         self.articles: set[int] = set()
         self.mains: set[int] = set()
-        # Open elements as (tag, number, unwanted); an unwanted element makes all inside it unwanted.
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Open elements as (tag, number, unwanted, named); an unwanted element makes all inside it unwanted.
+        # ``named`` has the elements around that are unwanted by name, unless they turn out to hold the title.
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = [("", 0, False, ())]
+        self.named: list[tuple[int, ...]] = []
+        self.titled: set[int] = set()
         self.text: list[str] = []
         self.tags, self.count, self.links, self.plain = 0, 0, 0, False
 
@@ -84,10 +90,11 @@ class PageReader(HTMLParser):
         if self.text:
             text = SPACE.sub(" ", "".join(self.text)).strip()
             if text:
-                around = tuple(number for tag, number, _ in self.open if not tag or tag in CONTAINERS)
+                around = tuple(number for tag, number, *_ in self.open if not tag or tag in CONTAINERS)
                 # A page's title is no part of a menu, even if it is a link.
                 plain = self.plain or any(tag == "h1" for tag, *_ in self.open)
                 self.blocks.append((text, around, self.tags, 0 if plain else self.links))
+                self.named.append(self.open[-1][3])
                 self.tags = 0
             self.text, self.links, self.plain = [], 0, False
 
@@ -103,7 +110,12 @@ class PageReader(HTMLParser):
             self.text.append(" ")
         if tag not in VOID:
             self.count += 1
-            self.open.append((tag, self.count, self.open[-1][2] or self.unwanted(tag, attrs)))
+            _, _, unwanted, named = self.open[-1]
+            if tag == "h1":
+                self.titled.update(named)
+            elif self.unwanted_name(tag, attrs):
+                named = *named, self.count
+            self.open.append((tag, self.count, unwanted or self.unwanted(tag, attrs), named))
             if tag == "article":
                 self.articles.add(self.count)
             elif tag == "main":
@@ -114,13 +126,18 @@ class PageReader(HTMLParser):
             return True
         if tag == "header":
             # A header inside an article holds its title; elsewhere it is the page's.
-            return all(outer not in ("article", "main") for outer, _, _ in self.open)
-        if tag in ("html", "body", "main", "article"):
+            return all(outer not in ("article", "main") for outer, *_ in self.open)
+        return tag not in WHOLE_PAGE and any(name == "role" and value and value.lower() in UNWANTED_ROLES for name, value in attrs)
+
+    def unwanted_name(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether a class or id names page furniture; a heading or paragraph is named for what it says."""
+        if tag in WHOLE_PAGE or tag in NAMED_FOR_TEXT or tag == "article" and all(outer != "article" for outer, *_ in self.open):
             return False
-        return any(
-            value and (name == "role" and value.lower() in UNWANTED_ROLES or name in ("class", "id") and UNWANTED_NAMES.search(NEW_WORD.sub("-", value)))
-            for name, value in attrs
-        )
+        return any(value and name in ("class", "id") and UNWANTED_NAMES.search(NEW_WORD.sub("-", value)) for name, value in attrs)
+
+    def wanted_blocks(self) -> list[tuple[str, tuple[int, ...], int, int]]:
+        """The blocks outside elements unwanted by name; one that holds the page's title is kept."""
+        return [block for block, named in zip(self.blocks, self.named) if self.titled.issuperset(named)]
 
     def close_element(self, tag: str) -> None:
         """Close the innermost open ``tag`` and what is open inside it, but no block around a paragraph."""
@@ -141,7 +158,7 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.text.append(data)
-            if any(tag == "a" for tag, _, _ in self.open[-3:]):
+            if any(tag == "a" for tag, *_ in self.open[-3:]):
                 self.links += 1
             elif not self.plain:
                 self.plain = any(map(str.isalnum, data))
@@ -181,7 +198,7 @@ def main_text(html: str | None) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
+    blocks = reader.wanted_blocks()
     if not blocks:
         return ""
     lengths = np.array([len(text) for text, *_ in blocks], float)

@@ -12,6 +12,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from hotgrid.llm import decontamination, exact_dedup, language_model, license_scan, packing, page_text, quality, simhash_dedup, toxicity, url_filter
 
 SYLLABLES = "ka lo mi tu re sa no pe vi du".split()
@@ -273,6 +275,13 @@ def test_links_within_an_article_stay():
     assert page_text.main_text(f"<article>{ARTICLE}{LINKS}</article>").endswith("Home\n\nWorld\n\nSport")
 
 
+def test_headings_stay_whatever_they_are_named_and_replies_go():
+    head = "<div class='post-header'><h1>A title</h1><p>In short.</p></div>"
+    parts = f"<h2 id='related-work'>Related work</h2><p>{prose(7, 40)}</p><h2 id='privacy'>Privacy</h2><p>{prose(8, 40)}</p>"
+    page = f"<article>{head}{parts}<article class='comment'>{REMARK}</article></article>"
+    assert page_text.main_text(page).split("\n\n") == ["A title", "In short.", "Related work", prose(7, 40), "Privacy", prose(8, 40)]
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["http://A.example.com/en/1?x", "https://www.example.com/en/2", "http://b.net/es/", "http://b.example.com", None, "nothing", "http://ab.orgnet/fr/"]
     urls += ["https://super-casino.example.org/en/1", "https://library.example.org/en/1"]
@@ -295,6 +304,25 @@ def test_license_scan(spark):
     assert {r.doc_id: (r.license, r.notices) for r in license_scan.scan(docs).collect()} == {0: ("ISC", ["ISC"]), 1: (None, ["Apache-2.0"])}
 
 
+def test_licenses_belong_to_rows_not_ids(spark):
+    isc = next(text for name, text in license_scan.KNOWN_TEXTS if name == "ISC")
+    docs = spark.createDataFrame([(None, isc), (1, isc), (1, "Plain text."), (1, isc), (None, None)], "doc_id int, text string")
+    found = {(r.doc_id, r.row_hash): r.license for r in license_scan.scan(docs).collect()}
+    hashes = [r[0] for r in docs.select(license_scan.row_hash("text")).collect()]
+    assert found == {(None, hashes[0]): "ISC", (1, hashes[0]): "ISC"}
+    assert license_scan.scan(docs.limit(0)).count() == 0
+
+
+def test_spellings_of_one_word_count_as_the_same(spark):
+    pairs = [
+        ("Licence, Version 2.0\nauthorised", "license v2.0 authorized"),
+        ("The sub-licence\r\nfulfils its favourite programme", "the sublicense fulfills its favorite program"),
+        ("non-commercial acknowledgement", "NonCommercial acknowledgment"),
+    ]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(license_scan.canonical(F.col("a")), license_scan.canonical(F.col("b"))).collect()
+    assert all(a == b for a, b in rows)
+
+
 # Licence files as they are usually distributed; the holders are made up for the test.
 MIT_FILE = """MIT License
 
