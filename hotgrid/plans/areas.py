@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hotgrid.functions.grid import PLANE_HEIGHT, PLANE_WIDTH
 from hotgrid.functions.numbers import is_finite
 from hotgrid.operators.cells import block_of
+from hotgrid.operators.density import dense_positions
 from hotgrid.operators.flagging import binned, flagged_rows
 from hotgrid.operators.messages import RECORD_KEY, distinct_records
 from hotgrid.operators.timeline import hour_start
@@ -22,6 +23,9 @@ from hotgrid.sources.storage import new_job_dir, saved
 # A rectangle with more than this share of all flagged records is divided, down to the deepest level.
 DIVIDE_ABOVE_PERCENT = 1
 DEEPEST = 10
+# A record is in a dense area if this many of a thousand flagged records lie within this distance.
+CLOSE = 50.0
+DENSE_PER_MILLE = 3
 # An alarm is raised when the flagged records above twice the usual level add up to this many.
 ALARM_EXCESS = 5
 USUAL_TIMES = 2
@@ -95,6 +99,19 @@ def adaptive_cells(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ dense areas
+def dense_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas of any shape, on the map or off it, in which flagged records crowd: their first record, number, centre and bounds."""
+    flagged = flagged_rows(inputs.records(spark, folder), inputs.matcher(spark, folder)).where(is_finite(F.col("x")) & is_finite(F.col("y")))
+    records = distinct_records(flagged.select(*RECORD_KEY, "x", "y"))
+    positions = dense_positions(records, CLOSE, DENSE_PER_MILLE, [F.min(F.struct(*RECORD_KEY)).alias("first")])
+    centre = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in "xy"]
+    bounds = [f(c).alias(f"{c}_{f.__name__}") for c in "xy" for f in (F.min, F.max)]
+    areas = positions.groupBy("group").agg(F.min("first").alias("first"), F.sum("n").alias("count"), *centre, *bounds)
+    first = [F.col(f"first.{column}").alias(name) for column, name in zip(RECORD_KEY, ("first_partition", "first_offset"))]
+    return areas.select(*first, "count", "x", "y", "x_min", "x_max", "y_min", "y_max")
+
+
 # ----------------------------------------------------------------- alarms
 def alarms_of(counts: list[tuple[int, int]], hours: int) -> Iterator[tuple[int, int, int, float]]:
     """``(alarm hour, onset hour, count, excess)`` of one area from its ``(hour, count)`` in order, over ``hours`` in all.

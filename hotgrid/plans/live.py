@@ -19,7 +19,7 @@ from hotgrid.plans.serving import RESUMED_COUNTS_BATCH_SQL
 from hotgrid.sources.keyed_store import KeyedStore
 from hotgrid.sources.storage import new_job_dir, read_written
 from hotgrid.sources.tables import read_table, stream_table, table_path
-from hotgrid.streaming import fading, jobs
+from hotgrid.streaming import fading, jobs, resends
 from hotgrid.streaming.runner import LIVE, run_until
 
 
@@ -77,6 +77,11 @@ def hotspot_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return fading.run_bursts(spark, _stream(spark, folder), inputs.matcher(spark, folder), _paths(spark, "bursts"))
 
 
+def live_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged records whose payload had been sent within the 24 hours before, after streaming the whole topic."""
+    return resends.run_resends(spark, _stream(spark, folder), inputs.matcher(spark, folder), _paths(spark, "resends"))
+
+
 def console_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The up-to-ten updated (cell, count) rows the counter prints per micro-batch, with the batch id."""
     paths = _paths(spark, "preview")

@@ -150,6 +150,10 @@ class SlicedCounts:
         """The counts after the newest complete version."""
         return self._read([row.folder for row in self.index.read().collect()])
 
+    def read_before(self, version: int, slices: list[int]) -> DataFrame:
+        """What ``slices`` held before ``version``."""
+        return self._read([row.folder for row in self.index.read_before(version).where(F.col("slice").isin(slices)).collect()])
+
     def add(self, counts: DataFrame, version: int) -> None:
         """Add ``counts``, one row per key, to those of the versions before."""
         if version in self.versions():

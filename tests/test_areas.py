@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotgrid.functions.numbers import is_finite
+from hotgrid.operators import density
 from hotgrid.operators.cells import block_of
 from hotgrid.operators.flagging import binned, flagged_rows
 from hotgrid.operators.messages import distinct_records
@@ -129,3 +131,50 @@ def test_heat_and_bursts_in_batches_with_a_restart(spark, sf_small, scratch):
         heat = {r.cell: r.heat for r in fading.run_fading_map(spark, stream, matcher, jobs.JobPaths(f"{scratch}/fading")).collect()}
     assert sorted(map(tuple, bursts.collect())) == bursts_of(found)
     assert heat.keys() == heat_of(found).keys() and all(math.isclose(heat[c], n, rel_tol=1e-9) for c, n in heat_of(found).items())
+
+
+def dense_areas_of(points, radius, per_mille):
+    """Areas as sets of keys, comparing every point with every other."""
+    close = {p: [q for q in points if math.dist(points[p], points[q]) <= radius] for p in points}
+    left, areas = {p for p in points if 1000 * len(close[p]) >= per_mille * len(points)}, set()
+    while left:
+        area, edge = set(), [min(left)]
+        while edge:
+            p = edge.pop()
+            if p in left:
+                left.remove(p)
+                area.add(p)
+                edge += close[p]
+        areas.add(frozenset(area))
+    return areas
+
+
+def test_dense_areas_equal_comparing_all_records(spark, folder, flagged):
+    points = {(r.topic_partition, r.record_offset): (r.x, r.y) for r in flagged if r.finite}
+    want = {}
+    for area in dense_areas_of(points, areas.CLOSE, areas.DENSE_PER_MILLE):
+        x, y = zip(*(points[p] for p in area))
+        want[min(area)] = [len(area), sum(x) / len(x), sum(y) / len(y), min(x), max(x), min(y), max(y)]
+    got = {tuple(r[:2]): list(r[2:]) for r in areas.dense_areas(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[key] == pytest.approx(want[key]) for key in want)
+
+
+@pytest.mark.parametrize(("radius", "per_mille"), [(5.0, 12), (7.0, 40), (0.9, 4)])
+def test_dense_positions_when_rectangles_are_divided(spark, monkeypatch, radius, per_mille):
+    monkeypatch.setattr(density, "POSITIONS_LEFT", 4)
+    draw = random.Random(3)
+    # Rings, a crowded spot, a line, and places at the ends of the number range.
+    places = [(20 + r * math.cos(a), 20 + r * math.sin(a)) for r in (8, 9, 25) for a in (draw.random() * 6.3 for _ in range(60))]
+    places += [(50.0, 50.0)] * 40 + [(k / 2, -30.0) for k in range(80)] + [(1e300, -1e300)] * 9 + [(-1e12, 3.0)] * 3 + [(1.2e8, 0.0), (1.2e8 + 4, 3.0)]
+    points = {(0, k): place for k, place in enumerate(places)}
+    rows = spark.createDataFrame([(k, *place) for (_, k), place in points.items()], "k int, x double, y double")
+    groups = defaultdict(set)
+    for r in density.dense_positions(rows, radius, per_mille, [F.collect_list("k").alias("ks")]).collect():
+        groups[r.group].update((0, k) for k in r.ks)
+    assert set(map(frozenset, groups.values())) == dense_areas_of(points, radius, per_mille)
+
+
+def test_no_records_no_dense_areas(spark):
+    none = spark.createDataFrame([], "k int, x double, y double")
+    assert density.dense_positions(none, 5.0, 3, []).count() == 0
