@@ -32,8 +32,6 @@ NGRAMS = (4, 5, 6)
 TABLE_BITS = 21
 # How many standard errors apart an n-gram's frequencies must be to become a feature.
 CLEAR = 5.0
-# The clearest n-grams that the regression may use.
-FEATURES = 4_000
 SMOOTHING = 0.5
 THRESHOLD = 0.7
 
@@ -78,8 +76,7 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 800, decay: float =
     ratio = np.log(p / (1 - p)) - np.log(q / (1 - q))
     pooled = (toxic + clean + SMOOTHING) / (n1 + n0 + 2 * SMOOTHING)
     apart = np.abs(p - q) / np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0))
-    features = np.argsort(-apart, kind="stable")[:FEATURES]
-    features = features[apart[features] > CLEAR]
+    features = np.flatnonzero(apart > CLEAR)
     if not len(features):
         return NgramModel(weights, float(np.log((n1 + 0.5) / (n0 + 0.5))))
     place = np.full(size, -1, np.int32)
