@@ -13,6 +13,7 @@ collected or broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,51 @@ def any_phrase_pattern(phrases: list[str]) -> str | None:
     return "|".join(quote_literal(p) for p in distinct)
 
 
+@cache
+def _case_pairs() -> tuple[str, str]:
+    """Characters that simple case folding changes, and what they become."""
+    pairs = []
+    for char in map(chr, range(0x20000)):
+        # Where full folding gives several characters, simple folding takes the small letter, if it is one.
+        folded = next((f for f in (char.casefold(), char.lower()) if len(f) == 1), char)
+        if folded != char:
+            pairs.append((char, folded))
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def case_folded(text: Column | str) -> Column:
+    """``text`` with each character brought to one case, its length unchanged."""
+    return F.translate(text, *_case_pairs())
+
+
+def _quoted(text: Column) -> Column:
+    """:func:`quote_literal` for a column."""
+    return F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
+# A part of a text begins or ends here without cutting a word: there aren't letters on both sides.
+# Java looks behind by whole characters beyond U+FFFF only if the expression names one; U+10000 is a letter anyway.
+WORD_EDGE = "(?:(?<![\\p{L}\U00010000])|(?!\\p{L}))"
+
+
+def whole_pattern(phrase: Column) -> Column:
+    """Regular expression for ``phrase`` where it cuts no word."""
+    return F.concat(F.lit(WORD_EDGE), _quoted(phrase), F.lit(WORD_EDGE))
+
+
+def near_pattern(phrase: Column) -> Column:
+    """Regular expression for ``phrase`` with one character inserted, deleted or replaced, where it cuts no word."""
+    size = F.length(phrase)
+
+    def changed(place: Column) -> Column:
+        before, after = _quoted(F.substring(phrase, F.lit(1), place)), _quoted(F.substring(phrase, place + 1, size))
+        # One character more before ``after``; or one, or none, in place of its first.
+        return F.concat(before, F.lit("(?:."), after, F.lit("|.?"), _quoted(F.substring(phrase, place + 2, size)), F.lit(")"))
+
+    ways = F.array_join(F.transform(F.sequence(F.lit(0), size), changed), "|")
+    return F.concat(F.lit(f"(?s){WORD_EDGE}(?:"), ways, F.lit(f"){WORD_EDGE}"))
+
+
 @dataclass(frozen=True)
 class WatchList:
     """The rows of a watch list, held as plan literals.
