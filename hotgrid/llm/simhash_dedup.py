@@ -16,14 +16,16 @@ fingerprint is stored in one shard per band and sent as a query to the others
 that overlap its ball, so no pair across a boundary is missed. Candidates are
 compared on all 64 bits.
 
-Equal fingerprints are searched once, under the smallest id that has them. A
-crowded shard is cut into blocks that are compared pairwise in separate tasks.
-Within a task links are reduced to a spanning set before they are returned, so
+Equal fingerprints are searched once. A shard that more than ``SHARD_BLOCK``
+fingerprints reach gets trees of its own over the other bits, so shards multiply
+with the corpus and stay small. One that is still crowded, as many near copies
+make it, is cut into blocks that are compared pairwise in separate tasks. Within a task links are reduced to a spanning set before they are returned, so
 a cluster of n near copies gives fewer than n rows per task, not n squared.
 
 Null and blank texts have the fingerprint zero and are linked like any other.
-Rows that repeat an id each have their own fingerprint; an id that is null
-can't name a component unless the whole component has no other.
+Links join fingerprints, not ids, so rows that repeat an id stay apart unless
+their texts are close; an id that is null can't name a component unless the
+whole component has no other.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ from hotgrid.sources.storage import saved
 HASH_SEED = 42
 BANDS = 4
 TREE_LEVELS = 12
-# Fingerprints of a shard compared in one task; larger shards are cut.
+# Fingerprints of a shard compared in one task; larger shards are divided, then cut.
 SHARD_BLOCK = 4096
 # Rows that a task gathers before it searches for links.
 TASK_ROWS = 200_000
@@ -94,7 +96,7 @@ class BandTree:
         for point in np.random.default_rng(shift).integers(0, 1 << width, levels, dtype=np.uint64):
             path = path * (width + 1) + np.bitwise_count(values ^ point)
         self.shard = np.unique(path, return_inverse=True)[1].astype(np.int32)
-        self.shift, self.mask = np.uint64(shift), np.uint64((1 << width) - 1)
+        self.width, self.shift, self.mask = width, np.uint64(shift), np.uint64((1 << width) - 1)
         self.flips = [np.uint64(1 << k) for k in range(width)] if radius else []
 
     def visits(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,15 +112,20 @@ class BandTree:
             own.append(np.zeros(len(other), bool))
         return np.concatenate(rows), np.concatenate(shards), np.concatenate(own)
 
+    def other_bits(self, prints: np.ndarray) -> np.ndarray:
+        """The fingerprints without this band."""
+        below = prints & ((np.uint64(1) << self.shift) - np.uint64(1))
+        return (prints >> (self.shift + np.uint64(self.width))) << self.shift | below
 
-def band_trees(max_bits: int, bands: int = BANDS, levels: int = TREE_LEVELS) -> list[BandTree]:
-    """Trees whose radii cover every pair within ``max_bits``.
+
+def band_trees(max_bits: int, bands: int = BANDS, bits: int = 64, levels: int = TREE_LEVELS) -> list[BandTree]:
+    """Trees over numbers of ``bits`` bits whose radii cover every pair within ``max_bits``.
 
     The radii r of the bands add up, as r + 1, to at least ``max_bits + 1``;
     otherwise a pair could exceed every band's radius and still be close.
     """
     bands = max(bands, (max_bits + 2) // 2)
-    edges = [64 * k // bands for k in range(bands + 1)]
+    edges = [bits * k // bands for k in range(bands + 1)]
     return [
         BandTree(low, high - low, int(k < max_bits + 1 - bands), levels)
         for k, (low, high) in enumerate(zip(edges, edges[1:]))
@@ -163,56 +170,78 @@ def links_within(shard: np.ndarray, prints: np.ndarray, home: np.ndarray, max_bi
         step += 1
 
 
+def divided(placed: DataFrame, max_bits: int, bands: int) -> DataFrame:
+    """``placed`` with its ``crowded`` shards divided by trees over the bits outside their band."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = band_trees(max_bits, bands)
+        below = [band_trees(max_bits, bands, 64 - tree.width) for tree in trees]
+        for batch in batches:
+            shard, home, crowded = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("shard", "home", "crowded"))
+            values = batch.column("_fingerprint").to_numpy().view(np.uint64)
+            yield shard_rows(shard[~crowded], home[~crowded], values[~crowded])
+            for band, tree in enumerate(trees):
+                at = np.flatnonzero(crowded & (shard % len(trees) == band))
+                for k, part in enumerate(below[band]):
+                    rows, leaves, own = part.visits(tree.other_bits(values[at]))
+                    rows = at[rows]
+                    yield shard_rows((shard[rows] + 1 << 32) + leaves.astype(np.int64) * len(below[band]) + k, own & home[rows], values[rows])
+
+    return placed.select("shard", "home", "_fingerprint", "crowded").mapInArrow(run, SHARD_ROW)
+
+
+SHARD_ROW = "shard bigint, home boolean, _fingerprint bigint"
+
+
+def shard_rows(shard: np.ndarray, home: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(shard, pa.int64()), pa.array(home, pa.bool_()), pa.array(prints.view(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "home", "_fingerprint"])
+
+
+def shard_sizes(placed: DataFrame) -> DataFrame:
+    """``_rows`` of each shard and the ``_blocks`` they make."""
+    sizes = placed.groupBy("shard").agg(F.count(F.lit(1)).alias("_rows"))
+    return saved(sizes.withColumn("_blocks", F.ceil(F.col("_rows") / SHARD_BLOCK).cast("int")), "shard-sizes")
+
+
 def near_links(prints: DataFrame, max_bits: int, bands: int = BANDS) -> DataFrame:
-    """``(src, dst)`` ids of a spanning set of links among rows ``(_node, _fingerprint)`` of distinct fingerprints."""
+    """``(src, dst)`` fingerprints of a spanning set of links among the rows of ``prints``, which has distinct ``_fingerprint`` values."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = band_trees(max_bits, bands)
         for batch in batches:
-            values = batch.column("_fingerprint").to_numpy().view(np.uint64)
+            values = batch.column(0).to_numpy().view(np.uint64)
             for band, tree in enumerate(trees):
                 rows, shards, home = tree.visits(values)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(shards.astype(np.int64) * len(trees) + band),
-                        pa.array(home),
-                        batch.column("_node").take(pa.array(rows)),
-                        pa.array(values[rows].view(np.int64)),
-                    ],
-                    ["shard", "home", "_node", "_fingerprint"],
-                )
+                yield shard_rows(shards.astype(np.int64) * len(trees) + band, home, values[rows])
 
     def search(table: pa.Table) -> pa.Table:
         shard, home = table["cell"].to_numpy(), table["home"].to_numpy(zero_copy_only=False)
         order = np.lexsort((~home, shard))
-        values, nodes = table["_fingerprint"].to_numpy().view(np.uint64)[order], table["_node"].combine_chunks().take(pa.array(order))
+        values = table["_fingerprint"].to_numpy().view(np.uint64)[order]
         a, b = links_within(shard[order], values, home[order], max_bits)
-        return pa.table({"src": nodes.take(pa.array(a)), "dst": nodes.take(pa.array(b))})
-
-    placed = saved(
-        prints.mapInArrow(place, f"shard bigint, home boolean, _node {prints.schema['_node'].dataType.simpleString()}, _fingerprint bigint"),
-        "fingerprint-shards",
-    )
-    # One row per shard, whose number the trees fix.
-    sizes = saved(
-        placed.groupBy("shard").agg(F.count(F.lit(1)).alias("_rows")).withColumn("_blocks", F.ceil(F.col("_rows") / SHARD_BLOCK).cast("int")),
-        "shard-sizes",
-    )
-    crowded = sizes.where("_blocks > 1").select("shard", "_blocks")
-    cut = placed.join(crowded, "shard", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+        return pa.table({"src": values[a].view(np.int64), "dst": values[b].view(np.int64)})
+
+    placed = saved(prints.select("_fingerprint").mapInArrow(place, SHARD_ROW), "fingerprint-shards")
+    sizes = shard_sizes(placed)
+    crowded = sizes.where("_blocks > 1").select("shard", F.lit(True).alias("crowded"))
+    if not crowded.isEmpty():
+        marked = placed.join(crowded, "shard", "left").fillna(False, ["crowded"])
+        placed = saved(divided(marked, max_bits, bands), "divided-shards")
+        sizes = shard_sizes(placed)
+    cut = placed.join(sizes.where("_blocks > 1").select("shard", "_blocks"), "shard", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     # In a shard of several blocks a row is sought in its own block by the rows of all blocks.
     own, blocks = F.pmod(F.xxhash64("_fingerprint"), "_blocks"), F.sequence(F.lit(0), F.col("_blocks") - 1)
     target = F.transform(blocks, lambda k: F.struct(own.alias("i"), k.cast("bigint").alias("j"), F.col("home").alias("home")))
     probe = F.transform(blocks, lambda k: F.struct(k.cast("bigint").alias("i"), own.alias("j"), F.lit(False).alias("home")))
     roles = F.when(F.col("_blocks") == 1, target).when(F.col("home"), F.concat(target, probe)).otherwise(probe)
-    cells = cut.select("_node", "_fingerprint", "shard", F.explode(roles).alias("_at")).select(
-        "_node", "_fingerprint", F.xxhash64("shard", "_at.i", "_at.j").alias("cell"), F.col("_at.home").alias("home")
+    cells = cut.select("_fingerprint", "shard", F.explode(roles).alias("_at")).select(
+        "_fingerprint", F.xxhash64("shard", "_at.i", "_at.j").alias("cell"), F.col("_at.home").alias("home")
     )
     # A row of a shard in several blocks is sent to each of them, as target and as query.
     sent = sizes.select(F.sum(F.when(F.col("_blocks") > 1, 2 * F.col("_rows") * F.col("_blocks")).otherwise(F.col("_rows")))).first()[0] or 0
     tasks = max(1, sent // TASK_ROWS, prints.sparkSession.sparkContext.defaultParallelism)
-    node = prints.schema["_node"].dataType.simpleString()
-    return cells.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(search, f"src {node}, dst {node}")
+    return cells.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(search, "src bigint, dst bigint")
 
 
 def near_duplicates(
@@ -220,14 +249,13 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per document: its id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id connected to it."""
     prints = saved(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    distinct = saved(prints.groupBy("_fingerprint").agg(F.min(id_col).alias("_node")), "distinct-fingerprints")
-    named = distinct.where(F.col("_node").isNotNull())
-    links = saved(near_links(named, max_bits, bands).where("src != dst"), "fingerprint-links")
+    distinct = saved(prints.groupBy("_fingerprint").agg(F.min(id_col).alias("_least")), "distinct-fingerprints")
+    links = saved(near_links(distinct, max_bits, bands).where("src != dst"), "fingerprint-links")
     both = links.unionAll(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    groups = connected_groups(both.select(F.col("src").alias("node")), both)
-    labels = distinct.join(groups.withColumnRenamed("node", "_node"), "_node", "left").select(
-        "_fingerprint", F.coalesce("group", "_node").alias("component_id")
-    )
+    groups = connected_groups(both.select(F.col("src").alias("node")), both).withColumnRenamed("node", "_fingerprint")
+    linked = distinct.join(groups, "_fingerprint")
+    named = linked.join(linked.groupBy("group").agg(F.min("_least").alias("_name")), "group").select("_fingerprint", "_name")
+    labels = distinct.join(named, "_fingerprint", "left").select("_fingerprint", F.coalesce("_name", "_least").alias("component_id"))
     return prints.join(labels, "_fingerprint").select(
         id_col, F.lpad(F.lower(F.hex("_fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

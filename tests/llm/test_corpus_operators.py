@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from pyspark.sql import functions as F
 
@@ -84,13 +85,41 @@ def test_near_links_find_every_component(spark, bands, monkeypatch):
         for bit in draw.sample(range(64), draw.randint(1, 6)):
             base ^= 1 << bit
         prints[k] = base
-    rows = [(k, int(np.uint64(p).astype(np.int64))) for k, p in prints.items()]
-    links = simhash_dedup.near_links(spark.createDataFrame(rows, "_node bigint, _fingerprint bigint"), 4, max(3, bands)).collect()
+    place = {int(np.uint64(p).astype(np.int64)): k for k, p in reversed(prints.items())}
+    links = simhash_dedup.near_links(spark.createDataFrame([(p,) for p in place], "_fingerprint bigint"), 4, max(3, bands)).collect()
     label = list(range(240))
     for _ in range(240):
         for r in links:
-            label[r.src] = label[r.dst] = min(label[r.src], label[r.dst])
-    assert dict(enumerate(label)) == components(prints, 4)
+            a, b = place[r.src], place[r.dst]
+            label[a] = label[b] = min(label[a], label[b])
+    want = components(prints, 4)
+    assert {k: label[k] for k in place.values()} == {k: want[k] for k in place.values()}
+
+
+def plain_fingerprint(text: str | None, words: int) -> int:
+    """Bit by bit, as the definition reads."""
+    tokens = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(tokens[k : k + words]) for k in range(max(1, len(tokens) - words + 1))] if tokens else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    """Ids may repeat or be missing; neither joins texts that differ."""
+    monkeypatch.setattr(simhash_dedup, "SHARD_BLOCK", 16)
+    draw, texts = random.Random(3), []
+    for k in range(150):
+        words = (texts[draw.randrange(k)] if k % 3 else prose(k, 400)).split()
+        words[draw.randrange(len(words))] = "Changed"
+        texts.append(" ".join(words))
+    rows = [(None if k % 10 == 9 else k // 2 if k > 100 else k, text) for k, text in enumerate(texts)]
+    prints = {k: plain_fingerprint(text, 4) for k, text in enumerate(texts)}
+    group = components(prints, 4)
+    least = {g: min((rows[k][0] for k in group if group[k] == g and rows[k][0] is not None), default=None) for g in group.values()}
+    want = Counter((rows[k][0], f"{prints[k]:016x}", least[group[k]]) for k in group)
+    assert 1 < len(least) < 150
+    found = simhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, 4)
+    assert Counter(map(tuple, found.collect())) == want
 
 
 def test_near_duplicates_of_odd_texts(docs, no_docs):
