@@ -24,8 +24,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts whose white space is all single characters; without looking ahead it is faster.
+SINGLE_BLANKS_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|\s+", r"\s")
 
 
 class Encoder:
@@ -60,43 +63,59 @@ class Encoder:
     def __init__(self, vocabulary: str):
         parts = json.loads(vocabulary)
         model = parts["model"]
-        special = [re.escape(token["content"]) for token in parts["added_tokens"]]
-        self._unusual = re.compile("|".join([*special, rf"\s{{{LONGEST_BLANK}}}"]))
+        self._special = [token["content"] for token in parts["added_tokens"]]
+        self._wide_blank, self._long_blank = re.compile(r"\s\s"), re.compile(rf"\s{{{LONGEST_BLANK}}}")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         # Vocabulary files write each byte as a printable character: itself, or one from 256 on.
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         byte_of = {chr(b): b for b in plain}
         byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(plain))}
         ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["vocab"].items() if set(token) <= byte_of.keys() and rank < 256 + len(model["merges"])}
-        self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding, self._single_blanks = (
+            tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (SPLIT_PATTERN, SINGLE_BLANKS_PATTERN)
+        )
         self.ends_sentence = np.zeros(max(ranks.values()) + 1, bool)
         for token, rank in ranks.items():
             self.ends_sentence[rank] = token.strip()[-1:] in (b".", b"!", b"?") or b"\n" in token
 
     def encode(self, text: str | None) -> np.ndarray:
-        if text and self._unusual.search(text):
+        text = text or ""
+        wide = self._wide_blank.search(text)
+        if any(token in text for token in self._special) or (wide and self._long_blank.search(text, wide.start())):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self._encoding.encode_to_numpy(text or "", disallowed_special=())
+        return np.array((self._encoding if wide else self._single_blanks).encode_ordinary(text), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> Encoder:
+    """The encoder that the tasks of one Python worker share."""
+    return Encoder(vocabulary)
 
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, capacity: int) -> list[int]:
     """Indices of the cheapest cuts, the last place included; gaps between places are at most ``capacity``."""
     at, penalty = places.tolist(), penalties.tolist()
     best, before = [0.0] * len(at), [0] * len(at)
-    unpadded = defaultdict(list)
+    # Windows that need no padding: those that end at cut j begin at the cuts starts[first[j] : first[j + 1]].
+    ends, starts = [], []
     for length in (1 << k for k in range(capacity.bit_length())):
         start = np.minimum(np.searchsorted(places, places - length), len(places) - 1)
-        for j in np.flatnonzero(places[start] == places - length).tolist():
-            unpadded[j].append(int(start[j]))
+        ends.append(np.flatnonzero(places[start] == places - length))
+        starts.append(start[ends[-1]])
+    ends, starts = np.concatenate(ends), np.concatenate(starts)
+    order = np.argsort(ends, kind="stable")
+    starts, first = starts[order].tolist(), np.searchsorted(ends[order], np.arange(len(at) + 1)).tolist()
     queue = deque([(at[0], 0)])  # rising keys c(i) + b(i), with their cuts
+    earliest = np.searchsorted(places, places - capacity).tolist()
     for j in range(1, len(at)):
-        while at[queue[0][1]] < at[j] - capacity:
+        while queue[0][1] < earliest[j]:
             queue.popleft()
-        key, before[j] = queue[0]
-        best[j] = penalty[j] + capacity - at[j] + key
-        for i in unpadded.get(j, ()):
-            if penalty[j] + best[i] < best[j]:
-                best[j], before[j] = penalty[j] + best[i], i
+        key, cut = queue[0]
+        cost = capacity - at[j] + key
+        for i in starts[first[j] : first[j + 1]]:
+            if best[i] < cost:
+                cost, cut = best[i], i
+        best[j], before[j] = cost + penalty[j], cut
         key = best[j] + at[j]
         while queue and queue[-1][0] >= key:
             queue.pop()
@@ -133,7 +152,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = encoder_of(shared.value)
         ends_sentence = np.append(encoder.ends_sentence, np.zeros(1, bool))
         sequence = TaskContext.get().partitionId() << 40
         # Open documents as (id, tokens already packed, all tokens), and their tokens still to pack.

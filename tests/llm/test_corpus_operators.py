@@ -178,6 +178,19 @@ def test_encoder_agrees_on_unusual_texts(text):
     assert packing.Encoder(vocabulary).encode(text).tolist() == want
 
 
+def test_texts_without_wide_blanks_are_split_the_same_by_the_faster_pattern():
+    draw = random.Random(5)
+    encoder = packing.Encoder(packing.read_vocabulary())
+    for blanks in ([" ", "\n", "\t", "\u00a0", "\u2028"], [" ", "  ", "\n ", " \n\n", "\u0085\u0085"]):
+        for _ in range(50):
+            # Made up for the test.
+            text = "".join(draw.choice(["don't", "Wörter", "12,5", "...", "'s", "x"]) + draw.choice(blanks) for _ in range(20))
+            want = encoder._tokenizer.encode(text, add_special_tokens=False).ids
+            assert encoder.encode(text).tolist() == want
+            if len(blanks[1]) == 1:
+                assert encoder._single_blanks.encode_ordinary(text) == want
+
+
 def test_cuts_are_the_cheapest():
     draw = random.Random(3)
 
