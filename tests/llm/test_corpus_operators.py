@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hotgrid.llm import decontamination, exact_dedup, language_model, license_scan, packing, page_text, quality, simhash_dedup, toxicity, url_filter
+from hotgrid.sources.storage import list_children, state_root
 
 SYLLABLES = "ka lo mi tu re sa no pe vi du".split()
 
@@ -270,6 +271,35 @@ def test_language_model_remembers_which_words_came_before(spark):
     assert score[0] > score[1] + 1 and score[2] > score[3] + 0.5
 
 
+def test_language_model_sends_each_token_once_and_saves_no_tables(spark):
+    docs = spark.createDataFrame([(k, prose(k, 400)) for k in range(200)], "doc_id int, text string")
+    before = list_children(spark, f"{state_root(spark)}/hotgrid")
+    rows = language_model.learn_and_score(docs, F.col("doc_id") % 7 != 2).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(200)) and list_children(spark, f"{state_root(spark)}/hotgrid") == before
+    sent = language_model.dealt(docs.select("doc_id", "text", F.lit(True)), language_model.layout_of(docs.select("text")), True)
+    size = sum(len(data) for _, item in sent.collect() if item[0] == "tokens" for _, _, data in item[4:])
+    assert size < 10 * sum(r.n_tokens for r in rows)
+
+
+def test_language_model_spreads_frequent_words_over_parts(spark, docs, monkeypatch):
+    train = spark.createDataFrame([(prose(k % 40, 50),) for k in range(80)], "text string")
+    whole = {r.doc_id: r for r in language_model.score_texts(docs, language_model.learn(train)).collect()}
+    monkeypatch.setattr(language_model, "PART_TOKENS", 200)
+    model = language_model.learn(train)
+    spread = set(model.layout.spread.tolist())
+    assert model.layout.parts > 10 and language_model.WordKeys()[language_model.END] in spread
+    alone = {r.word: r.chance for r in model.words.collect()}
+    lasts = {(r.last, r.word): r.chance for r in model.lasts.collect()}
+    rest = {r.last: r.left for r in model.last_rest.collect()}
+    for last in spread:
+        # What one part has not seen after the word, another may have.
+        assert abs(sum(lasts.get((last, w)) or rest[last] * alone.get(w, model.unknown) for w in [*alone, None]) - 1) < 1e-6
+    for row in language_model.score_texts(docs, model).collect():
+        if row.doc_id is not None:
+            other = whole[row.doc_id]
+            assert row[:4] == other[:4] and np.isclose(row.base_score, other.base_score) and np.isclose(row.score, other.score, rtol=0.05)
+
+
 def test_page_text(spark):
     article = "<h1>A &amp; B</h1><p>First  long\nparagraph of the article, with <b>bold</b> words.<p>Short.</p>"
     page = f"<nav><a>Home</a><a>News</a></nav><div class='cookie-notice'>We use them</div><article>{article}</article><footer>(c)</footer>"
